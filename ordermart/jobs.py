@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import cleaning, dimensions, fact, kpis, masking
+from ordermart.operators import cleaning, dimensions, fact, kpis, masking, reports
 from ordermart.operators.numbering import surrogate_keys
 from ordermart.plans.cleaning import clean_sources, clean_sources_report, quality_audit
 from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES
 from ordermart.plans.star import build_star, table_sizes
-from ordermart.sources.tables import raw_source, raw_sources
+from ordermart.sources.tables import raw_source, raw_sources, read_table
 
 ROW_IDS = {"dim_customer": "customer_id", "dim_payment": "payment_id"}
 
@@ -211,4 +211,64 @@ def run_kpi_suite_sizes(tables) -> DataFrame:
     return table_sizes(tables, name_col="kpi_name")
 
 
+# ---------------------------------------------------------------- reports
+
+
+def run_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_report(raw_sources(spark, folder))
+
+
+def run_orphan_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.orphan_report(clean_tables(spark, folder))
+
+
+def run_landing_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.landing_lag_histogram(raw_source(spark, folder, "orders"))
+
+
+def run_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delivery_performance(dimensions.shipping_days(clean_tables(spark, folder)["shipping"]))
+
+
+def run_payment_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_status_summary(clean_tables(spark, folder)["payments"])
+
+
+def run_monthly_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    star = star_tables(spark, folder)
+    return reports.monthly_active_buyers(star["fact_orders"], star["dim_date"])
+
+
+def run_approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    star = star_tables(spark, folder)
+    return reports.approx_monthly_buyers(star["fact_orders"], star["dim_date"])
+
+
+def run_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    star = star_tables(spark, folder)
+    return reports.cohort_retention(star["fact_orders"], star["dim_date"])
+
+
+def run_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    star = star_tables(spark, folder)
+    return reports.rfm_scores(star["fact_orders"], star["dim_date"])
+
+
+def run_product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_affinity(clean_tables(spark, folder)["orders"])
+
+
+def run_approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.heavy_hitter_products(star_tables(spark, folder)["fact_orders"])
+
+
+def run_approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.order_value_quantiles(star_tables(spark, folder)["fact_orders"])
+
+
+def run_pii_leak_check(spark: SparkSession, folder: str) -> DataFrame:
+    personal = reports.personal_values(read_table(spark, folder, "shoppers"), read_table(spark, folder, "payments"))
+    return reports.pii_leak_check(warehouse_tables(spark, folder), personal)
+
+
 __all__ = [n for n in dir() if n.startswith("run_")] + ["clean_tables", "star_tables", "warehouse_tables", "F"]

@@ -138,48 +138,9 @@ WHERE NOT (
 )
 """
 
-DUPLICATE_REPORT_SQL = f"""
-SELECT 'orders' AS source, (SELECT count(*) FROM order_lines) AS total_rows,
-  (SELECT count(*) FROM (SELECT DISTINCT {ORDER_COLUMNS} FROM order_lines)) AS distinct_rows,
-  (SELECT count(*) FROM (SELECT DISTINCT order_id, product_id FROM order_lines)) AS distinct_keys
-UNION ALL SELECT 'customers', (SELECT count(*) FROM shoppers),
-  (SELECT count(*) FROM (SELECT DISTINCT {CUSTOMER_COLUMNS} FROM shoppers)),
-  (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM shoppers))
-UNION ALL SELECT 'products', (SELECT count(*) FROM products),
-  (SELECT count(*) FROM (SELECT DISTINCT {PRODUCT_COLUMNS} FROM products)),
-  (SELECT count(*) FROM (SELECT DISTINCT product_id FROM products))
-UNION ALL SELECT 'payments', (SELECT count(*) FROM payments),
-  (SELECT count(*) FROM (SELECT DISTINCT {PAYMENT_COLUMNS} FROM payments)),
-  (SELECT count(*) FROM (SELECT DISTINCT payment_id FROM payments))
-UNION ALL SELECT 'shipping', (SELECT count(*) FROM shipments),
-  (SELECT count(*) FROM (SELECT DISTINCT {SHIPMENT_COLUMNS} FROM shipments)),
-  (SELECT count(*) FROM (SELECT DISTINCT shipping_id FROM shipments))
-"""
-
-
 def leading_date_sql(column: str) -> str:
     """The valid yyyy-MM-dd day at the start of ``column``, else NULL."""
     return (
         f"CAST(TRY_STRPTIME(NULLIF(regexp_extract({column}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), ''), "
         f"'%Y-%m-%d') AS DATE)"
     )
-
-
-ORPHAN_REPORT_SQL = f"""
-WITH {CLEAN_SOURCES_CTES},
-line_orders AS (SELECT DISTINCT order_id FROM clean_order_lines)
-SELECT 'line_unknown_customer' AS check_name,
-  (SELECT count(*) FROM clean_order_lines l WHERE NOT EXISTS (SELECT 1 FROM clean_shoppers c WHERE c.customer_id = l.customer_id)) AS row_count
-UNION ALL SELECT 'line_unknown_product',
-  (SELECT count(*) FROM clean_order_lines l WHERE NOT EXISTS (SELECT 1 FROM clean_products p WHERE p.product_id = l.product_id))
-UNION ALL SELECT 'line_bad_order_date',
-  (SELECT count(*) FROM clean_order_lines WHERE {leading_date_sql('order_date')} IS NULL)
-UNION ALL SELECT 'order_without_payment',
-  (SELECT count(*) FROM line_orders o WHERE NOT EXISTS (SELECT 1 FROM clean_payments p WHERE p.order_id = o.order_id))
-UNION ALL SELECT 'order_without_shipment',
-  (SELECT count(*) FROM line_orders o WHERE NOT EXISTS (SELECT 1 FROM clean_shipments s WHERE s.order_id = o.order_id))
-UNION ALL SELECT 'payment_unknown_order',
-  (SELECT count(*) FROM clean_payments p WHERE NOT EXISTS (SELECT 1 FROM line_orders o WHERE o.order_id = p.order_id))
-UNION ALL SELECT 'shipment_unknown_order',
-  (SELECT count(*) FROM clean_shipments s WHERE NOT EXISTS (SELECT 1 FROM line_orders o WHERE o.order_id = s.order_id))
-"""

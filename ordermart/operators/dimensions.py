@@ -73,14 +73,12 @@ def dim_product(products: DataFrame) -> DataFrame:
     return surrogate_keys(products, "product_id", "product_key")
 
 
-def dim_shipping(shipments: DataFrame) -> DataFrame:
-    """Surrogate key, ship and delivery days, and whole days in transit (NULL
+def shipping_days(shipments: DataFrame) -> DataFrame:
+    """Shipments with ship and delivery days and whole days in transit (NULL
     when either day is unknown, negative when delivery precedes shipping)."""
-    keyed = surrogate_keys(shipments, "shipping_id", "shipping_key")
     ship = leading_date("ship_date")
     delivery = leading_date("delivery_date")
-    return keyed.select(
-        "shipping_key",
+    return shipments.select(
         "shipping_id",
         "order_id",
         "carrier",
@@ -94,6 +92,11 @@ def dim_shipping(shipments: DataFrame) -> DataFrame:
     )
 
 
+def dim_shipping(shipments: DataFrame) -> DataFrame:
+    """Surrogate key followed by the columns of ``shipping_days``."""
+    return surrogate_keys(shipping_days(shipments), "shipping_id", "shipping_key")
+
+
 def dim_payment(payments: DataFrame) -> DataFrame:
     """Surrogate key, the payment's attributes unchanged and the payment day."""
     keyed = surrogate_keys(payments, "payment_id", "payment_key")

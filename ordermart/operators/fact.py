@@ -10,7 +10,7 @@ Plan shape: customer and product keys are plain equi-joins whose strategy Spark
 chooses at runtime (broadcast when the dimension's measured size is under the
 broadcast threshold, sort-merge otherwise, with skewed partitions split). The
 date key needs no join: the calendar is gap-free from its first day, so the
-key is a day difference against a one-row scalar. The two order_id joins sit
+key is a day difference against the first day, a scalar subquery. The two order_id joins sit
 next to each other, so they share one hash partitioning of the lines.
 """
 
@@ -52,12 +52,11 @@ def _lines_with_keys(
         "unit_price",
         *[c.alias(n) for n, c in line_amount_columns().items()],
     )
-    first_day = dim_date.agg(F.min("full_date").alias("_first_day"))
+    first_day = dim_date.agg(F.min("full_date")).scalar()
     return (
         lines.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
         .join(dim_product.select("product_id", "product_key"), "product_id", "left")
-        .crossJoin(F.broadcast(first_day))
-        .withColumn("date_key", (F.datediff("_order_day", "_first_day") + 1).cast("long"))
+        .withColumn("date_key", (F.datediff("_order_day", first_day) + 1).cast("long"))
     )
 
 

@@ -11,7 +11,8 @@ DataFrame. Conventions:
   the surrogate key first and joined to the dimension afterwards, so the join
   sees one row per key instead of every fact row. Distinct order counts cannot
   be summed across keys, so KPIs that need them join first.
-- Scalars (totals, latest day) stay inside the plan as one-row aggregates.
+- Scalars (totals, latest day) stay inside the plan as scalar subqueries:
+  one-row aggregates that Spark evaluates once, with no join.
 """
 
 from __future__ import annotations
@@ -152,12 +153,11 @@ def kpi_churn_rate(fact: DataFrame, dim_date: DataFrame, days: int = CHURN_DAYS)
     order in the data. Exactly ``days`` is not churned; a buyer without dated
     rows is counted but never churned. (0, 0, 0.0) when nothing is dated."""
     last = buyer_last_days(fact, dim_date)
-    latest = last.agg(F.max("last_day").alias("latest"))
-    flagged = last.crossJoin(F.broadcast(latest))
-    counts = flagged.agg(
+    latest = last.agg(F.max("last_day")).scalar()
+    counts = last.agg(
         F.count(F.lit(1)).alias("buyers"),
-        F.count_if(F.datediff("latest", "last_day") > days).alias("churned"),
-        F.max("latest").alias("latest"),
+        F.count_if(F.datediff(latest, "last_day") > days).alias("churned"),
+        F.max("last_day").alias("latest"),
     )
     total = F.when(F.col("latest").isNull(), F.lit(0)).otherwise(F.col("buyers")).cast("long")
     churned = F.when(F.col("latest").isNull(), F.lit(0)).otherwise(F.col("churned")).cast("long")
@@ -244,14 +244,13 @@ def kpi_category_contribution(fact: DataFrame, dim_product: DataFrame) -> DataFr
         .agg(F.sum("_net").alias("category_revenue"))
     )
     total = fact.agg(F.sum("net_amount").alias("_total")).select(
-        F.coalesce(F.when(F.col("_total") != 0, F.col("_total")), F.lit(1.0)).alias("_total")
+        F.coalesce(F.when(F.col("_total") != 0, F.col("_total")), F.lit(1.0))
     )
     return (
-        per_category.crossJoin(F.broadcast(total))
-        .select(
+        per_category.select(
             "category",
             "category_revenue",
-            round_half_up(F.col("category_revenue") / F.col("_total") * F.lit(100.0)).alias("contribution_pct"),
+            round_half_up(F.col("category_revenue") / total.scalar() * F.lit(100.0)).alias("contribution_pct"),
         )
         .orderBy(F.col("contribution_pct").desc_nulls_last(), F.col("category").asc_nulls_last())
     )

@@ -31,10 +31,10 @@ def clean_sources_report(
     """One row per source: rows in and rows out."""
     out = None
     for name in _ordered(raw):
-        part = raw[name].agg(F.count(F.lit(1)).alias("rows_in")).crossJoin(
-            clean[name].agg(F.count(F.lit(1)).alias("rows_out"))
+        rows_out = clean[name].agg(F.count(F.lit(1))).scalar()
+        part = raw[name].agg(F.count(F.lit(1)).alias("rows_in")).select(
+            F.lit(name).alias("source"), F.col("rows_in").cast("long"), rows_out.cast("long").alias("rows_out")
         )
-        part = part.select(F.lit(name).alias("source"), F.col("rows_in").cast("long"), F.col("rows_out").cast("long"))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -6,6 +6,7 @@ import pytest
 
 from ordermart import jobs
 from ordermart.operators import cleaning_sql as C
+from ordermart.operators import reports_sql as R
 from ordermart.operators import star_sql as S
 from tests.sqlcheck import assert_same_rows, duck_connection
 
@@ -53,6 +54,16 @@ CASES = [
     ("kpi_product_profit_margin", jobs.run_kpi_product_profit_margin, S.KPI_PRODUCT_PROFIT_MARGIN_SQL, False),
     ("kpi_category_contribution", jobs.run_kpi_category_contribution, S.KPI_CATEGORY_CONTRIBUTION_SQL, True),
     ("kpi_avg_discount_by_category", jobs.run_kpi_avg_discount_by_category, S.KPI_AVG_DISCOUNT_BY_CATEGORY_SQL, True),
+    ("duplicate_report", jobs.run_duplicate_report, R.DUPLICATE_REPORT_SQL, False),
+    ("orphan_report", jobs.run_orphan_report, R.ORPHAN_REPORT_SQL, False),
+    ("landing_lag_histogram", jobs.run_landing_lag_histogram, R.LANDING_LAG_HISTOGRAM_SQL, False),
+    ("delivery_performance", jobs.run_delivery_performance, R.DELIVERY_PERFORMANCE_SQL, False),
+    ("payment_status_summary", jobs.run_payment_status_summary, R.PAYMENT_STATUS_SUMMARY_SQL, False),
+    ("monthly_active_buyers", jobs.run_monthly_active_buyers, R.MONTHLY_ACTIVE_BUYERS_SQL, False),
+    ("cohort_retention", jobs.run_cohort_retention, R.COHORT_RETENTION_SQL, False),
+    ("rfm_scores", jobs.run_rfm_scores, R.RFM_SCORES_SQL, False),
+    ("product_affinity", jobs.run_product_affinity, R.PRODUCT_AFFINITY_SQL, True),
+    ("pii_leak_check", jobs.run_pii_leak_check, R.PII_LEAK_CHECK_SQL, False),
 ]
 
 
