@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from ordermart.operators import cleaning, dimensions, fact, kpis, masking, reports
 from ordermart.operators.numbering import surrogate_keys
 from ordermart.plans.cleaning import clean_sources, clean_sources_report, quality_audit
-from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES
+from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
 from ordermart.plans.star import build_star, table_sizes
+from ordermart.plans import warehouse_job as wj
+from ordermart.schemas import ORDER_LINES, PAYMENTS, SHOPPERS
+from ordermart.session import scratch_dir
+from ordermart.sources import files
 from ordermart.sources.tables import raw_source, raw_sources, read_table
 
 ROW_IDS = {"dim_customer": "customer_id", "dim_payment": "payment_id"}
@@ -271,4 +275,65 @@ def run_pii_leak_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pii_leak_check(warehouse_tables(spark, folder), personal)
 
 
+# ------------------------------------------------------ files and the job
+
+
+def run_read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """order_lines written as CSV with a header row, read back with its declared schema."""
+    path = f"{scratch_dir(spark, 'read-csv')}/order_lines"
+    files.write_table(read_table(spark, folder, "order_lines"), path, "csv")
+    return files.read_csv(spark, path, ORDER_LINES)
+
+
+def run_read_json(spark: SparkSession, folder: str) -> DataFrame:
+    """shoppers written as JSON lines, read back with a declared schema."""
+    path = f"{scratch_dir(spark, 'read-json')}/shoppers"
+    files.write_table(read_table(spark, folder, "shoppers"), path, "json")
+    return files.read_json(spark, path, SHOPPERS)
+
+
+def run_read_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """payments as stored, with the embedded schema."""
+    return files.read_parquet(spark, f"{folder.rstrip('/')}/payments.parquet", PAYMENTS)
+
+
+def _exported_sources(spark: SparkSession, folder: str, purpose: str) -> tuple[str, dict]:
+    root = scratch_dir(spark, purpose)
+    return root, wj.export_sources(raw_sources(spark, folder), f"{root}/sources", DEFAULT_SOURCE_FORMATS)
+
+
+def run_ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The five sources written in their formats, read back, with counts."""
+    _, sources = _exported_sources(spark, folder, "ingest")
+    tables = wj.ingest_sources(spark, sources)
+    return wj.ingest_manifest(tables, {n: s["format"] for n, s in sources.items()})
+
+
+def run_write_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The six masked warehouse tables overwritten and read back."""
+    out = f"{scratch_dir(spark, 'warehouse')}/warehouse"
+    back = wj.write_warehouse(warehouse_tables(spark, folder), out, "parquet")
+    return wj.table_manifest(back, "table_name", True)
+
+
+def run_write_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen KPI tables overwritten and read back."""
+    out = f"{scratch_dir(spark, 'kpis')}/kpis"
+    back = wj.write_kpis(kpi_tables(spark, folder), out, "parquet")
+    return wj.table_manifest(back, "kpi_name", False)
+
+
+def run_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job over the raw tables exported in the formats the job receives."""
+    root, sources = _exported_sources(spark, folder, "job")
+    job = {
+        "sources": sources,
+        "rules": DEFAULT_RULES,
+        "masking": DEFAULT_MASKING,
+        "output": {"warehouse_path": f"{root}/warehouse", "kpi_path": f"{root}/kpis", "format": "parquet"},
+        "as_of": DEFAULT_AS_OF,
+    }
+    return wj.run_warehouse_job(spark, job)
+
+
 __all__ = [n for n in dir() if n.startswith("run_")] + ["clean_tables", "star_tables", "warehouse_tables", "F"]
