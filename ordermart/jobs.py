@@ -20,7 +20,8 @@ from ordermart.plans import warehouse_job as wj
 from ordermart.schemas import ORDER_LINES, PAYMENTS, SHOPPERS
 from ordermart.session import scratch_dir
 from ordermart.sources import files
-from ordermart.sources.tables import raw_source, raw_sources, read_table
+from ordermart.sources.tables import customer_changes, raw_source, raw_sources, read_table
+from ordermart.streaming import customers
 
 ROW_IDS = {"dim_customer": "customer_id", "dim_payment": "payment_id"}
 
@@ -336,4 +337,17 @@ def run_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return wj.run_warehouse_job(spark, job)
 
 
+# ------------------------------------------------------ customer changes
+
+
+def run_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean customers with the whole change feed merged."""
+    return customers.upsert_customers(clean_tables(spark, folder)["customers"], customer_changes(spark, folder))
+
+
+def run_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated version of every customer record."""
+    return customers.customer_history(clean_tables(spark, folder)["customers"], customer_changes(spark, folder))
+
+
 __all__ = [n for n in dir() if n.startswith("run_")] + ["clean_tables", "star_tables", "warehouse_tables", "F"]
