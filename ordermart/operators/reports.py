@@ -233,10 +233,9 @@ def rfm_scores(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).checkpoint(eager=True)
 
     def score(value: str) -> Column:
-        t = quintile_thresholds(per_buyer, value, "customer_key")
-        above = [
-            F.when(F.col(value) > t.select(f"t{s}").scalar(), 1).otherwise(0) for s in range(1, QUINTILES)
-        ]
+        # One small job per measure: the thresholds row holds QUINTILES - 1 values.
+        t = quintile_thresholds(per_buyer, value, "customer_key").first()
+        above = [F.when(F.col(value) > F.lit(t[f"t{s}"]), 1).otherwise(0) for s in range(1, QUINTILES)]
         total = above[0]
         for a in above[1:]:
             total = total + a
