@@ -48,3 +48,9 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def mid_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")

@@ -75,3 +75,13 @@ def duck(small_dir):
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, small_dir, duck, name, job, sql, ordered):
     assert_same_rows(job(spark, small_dir), duck, sql, ordered=ordered)
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    return duck_connection(odd_dir)
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, name, job, sql, ordered):
+    assert_same_rows(job(spark, odd_dir), odd_duck, sql, ordered=ordered)
