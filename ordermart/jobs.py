@@ -18,7 +18,7 @@ from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RUL
 from ordermart.plans.star import build_star, table_sizes
 from ordermart.plans import warehouse_job as wj
 from ordermart.schemas import ORDER_LINES, PAYMENTS, SHOPPERS
-from ordermart.session import scratch_dir
+from ordermart.session import checkpoint_root, scratch_dir
 from ordermart.sources import files
 from ordermart.sources.tables import customer_changes, raw_source, raw_sources, read_table
 from ordermart.streaming import customers
@@ -177,8 +177,18 @@ def run_mask_tables(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------- KPIs
 
 
-def kpi_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return kpis.kpi_suite(warehouse_tables(spark, folder))
+def kpi_tables(spark: SparkSession, folder: str, shared_fact: bool = False) -> dict[str, DataFrame]:
+    """All sixteen KPIs over the masked warehouse.
+
+    With ``shared_fact`` the fact is built once and checkpointed to the shared
+    folder, so KPIs computed together read it instead of each rebuilding it
+    from the raw order lines.
+    """
+    tables = warehouse_tables(spark, folder)
+    if shared_fact:
+        checkpoint_root(spark)
+        tables = {**tables, "fact_orders": tables["fact_orders"].checkpoint(eager=True)}
+    return kpis.kpi_suite(tables)
 
 
 def _kpi(name: str):
@@ -209,7 +219,7 @@ run_kpi_avg_discount_by_category = _kpi("kpi_avg_discount_by_category")
 
 
 def run_kpi_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return table_sizes(kpi_tables(spark, folder), name_col="kpi_name")
+    return table_sizes(kpi_tables(spark, folder, shared_fact=True), name_col="kpi_name")
 
 
 def run_kpi_suite_sizes(tables) -> DataFrame:
