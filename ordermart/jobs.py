@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import cleaning, dimensions, fact, kpis, masking, reports
+from ordermart.operators import cleaning, dimensions, fact, kpis, masking, models, reports
 from ordermart.operators.numbering import surrogate_keys
 from ordermart.plans.cleaning import clean_sources, clean_sources_report, quality_audit
 from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
@@ -286,6 +286,28 @@ def run_pii_leak_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pii_leak_check(warehouse_tables(spark, folder), personal)
 
 
+# ----------------------------------------------------------------- models
+
+
+def run_customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_clusters(clean_tables(spark, folder)["orders"])
+
+
+def run_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    clean = clean_tables(spark, folder)
+    return models.churn_model(clean["orders"], clean["customers"])
+
+
+def run_return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    clean = clean_tables(spark, folder)
+    return models.return_risk_model(clean["shipping"], clean["orders"], clean["products"], clean["customers"])
+
+
+def run_payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    clean = clean_tables(spark, folder)
+    return models.payment_failure_model(clean["payments"], clean["orders"], clean["customers"])
+
+
 # ------------------------------------------------------ files and the job
 
 
