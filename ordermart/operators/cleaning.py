@@ -204,18 +204,46 @@ def chain_stages(df: DataFrame, rules: Sequence[Rule]) -> list[DataFrame]:
     return stages
 
 
+def _step_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``(step, rows)`` for the input (step 0) and the survivors of each rule.
+
+    Filter rules between two row-changing rules (deduplications, transforms)
+    are counted together: one aggregation over the frame the last row-changing
+    rule produced, with one conditional count per rule of the cumulative
+    predicate. Each deduplication is therefore computed once, not once per
+    later rule.
+    """
+    segments: list[tuple[DataFrame, list[tuple[int, Column]]]] = []
+    frame, pending, kept = df, [(0, None)], None
+    for step, rule in enumerate(rules, start=1):
+        if rule.keep is not None:
+            p = F.coalesce(rule.keep(frame), F.lit(False))
+            kept = p if kept is None else kept & p
+            pending.append((step, kept))
+            continue
+        segments.append((frame, pending))
+        if kept is not None:
+            frame = frame.where(kept)
+        frame, pending, kept = rule.apply(frame), [(step, None)], None
+    segments.append((frame, pending))
+    counts = None
+    for frame, steps in segments:
+        measures = [
+            (F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(f"s{step}") for step, cond in steps
+        ]
+        pairs = [F.struct(F.lit(step).alias("step"), F.col(f"s{step}").alias("rows")) for step, _ in steps]
+        part = frame.agg(*measures).select(F.inline(F.array(*pairs)))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 def audit_chain(df: DataFrame, rules: Sequence[Rule], source: str) -> DataFrame:
     """Rows before, after and removed per rule, as one small table.
 
-    All per-step counts are one Spark job: the steps share their scan and the
-    deduplication shuffle (Spark reuses identical exchanges), and the counts
-    are partial aggregates.
+    All per-step counts are one Spark job with one aggregation per
+    row-changing rule (see ``_step_counts``); counts are partial aggregates.
     """
-    stages = chain_stages(df, rules)
-    counts = None
-    for step, stage in enumerate(stages):
-        part = stage.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(step).alias("step"), "rows")
-        counts = part if counts is None else counts.unionByName(part)
+    counts = _step_counts(df, rules)
     labels = df.sparkSession.createDataFrame(
         [(i + 1, r.label) for i, r in enumerate(rules)], "step int, rule string"
     )
