@@ -218,6 +218,14 @@ run_kpi_category_contribution = _kpi("kpi_category_contribution")
 run_kpi_avg_discount_by_category = _kpi("kpi_avg_discount_by_category")
 
 
+def run_kpi_revenue_by_month_first_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue over the first-match fact: an order with several
+    payments or shipments counts each of its lines once, so revenue is not
+    multiplied by the fan-out of the one-row-per-pair fact."""
+    tables = star_tables(spark, folder, first_match=True)
+    return kpis.kpi_revenue_by_month(tables["fact_orders"], tables["dim_date"])
+
+
 def run_kpi_suite(spark: SparkSession, folder: str) -> DataFrame:
     return table_sizes(kpi_tables(spark, folder, shared_fact=True), name_col="kpi_name")
 
@@ -298,6 +306,11 @@ def run_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_model(clean["orders"], clean["customers"])
 
 
+def run_churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    clean = clean_tables(spark, folder)
+    return models.churn_model_evaluation(clean["orders"], clean["customers"])
+
+
 def run_return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_tables(spark, folder)
     return models.return_risk_model(clean["shipping"], clean["orders"], clean["products"], clean["customers"])

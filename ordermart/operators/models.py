@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -355,6 +356,51 @@ def churn_model(clean_lines: DataFrame, clean_customers: DataFrame) -> DataFrame
     return score_churn(model, rows.where(F.col("window") == 0))
 
 
+def _log_loss_term(p: Column, label: Column) -> Column:
+    """One row's log loss, with the probability kept inside (1e-15, 1 - 1e-15)."""
+    q = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1.0 - 1e-15))
+    return -(label * F.log(q) + (F.lit(1.0) - label) * F.log(F.lit(1.0) - q))
+
+
+def churn_model_evaluation(clean_lines: DataFrame, clean_customers: DataFrame) -> DataFrame:
+    """How well the churn model ranks buyers it has not seen the outcome of.
+
+    The model is fitted on every labelled window but the latest (window 1)
+    and scored on window 1, whose outcome is known. One row: the evaluated
+    cutoff, its buyers and churners, the area under the ROC curve (exact: no
+    score binning, computed by Spark ML over a distributed sort), the log loss
+    of the model, and the log loss of always predicting the training churn
+    rate, the bar a useful model must beat.
+    """
+    orders = buyer_orders(clean_lines)
+    latest = orders.agg(F.max("order_day")).first()[0]
+    rows = _checkpointed(with_segment(churn_rows(orders, latest), clean_customers))
+    model = fit_churn(rows.where(F.col("window") > 1))
+    held = _checkpointed(
+        model.transform(churn_inputs(rows.where(F.col("window") == 1))).select(
+            "cutoff", "churned", F.col("_raw"), positive_probability().alias("p")
+        )
+    )
+    auc = BinaryClassificationEvaluator(
+        rawPredictionCol="_raw", labelCol="churned", metricName="areaUnderROC", numBins=0
+    ).evaluate(held)
+    rate = rows.where(F.col("window") > 1).agg(F.avg("churned")).first()[0]
+    return held.groupBy("cutoff").agg(
+        F.count(F.lit(1)).cast("long").alias("buyers"),
+        F.sum("churned").cast("long").alias("churners"),
+        F.avg(_log_loss_term(F.col("p"), F.col("churned"))).alias("log_loss"),
+        F.avg(_log_loss_term(F.lit(float(rate)), F.col("churned"))).alias("base_rate_log_loss"),
+    ).select(
+        F.lit(1).alias("window"),
+        "cutoff",
+        "buyers",
+        "churners",
+        F.lit(float(auc)).alias("auc"),
+        "log_loss",
+        "base_rate_log_loss",
+    )
+
+
 # ------------------------------------------------------------ return risk
 
 

@@ -158,6 +158,15 @@ _MONTHLY = """SELECT d.year, d.month, d.month_name, sum(f.net_amount) AS revenue
 
 KPI_REVENUE_BY_MONTH_SQL = _with(f"{_MONTHLY} ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST")
 
+# Monthly revenue with each order line counted once (no payment or shipment fan-out).
+KPI_REVENUE_BY_MONTH_FIRST_MATCH_SQL = _with(
+    """SELECT d.year, d.month, d.month_name, sum(l.net_amount) AS revenue,
+      count(DISTINCT l.order_id) AS num_orders, avg(l.net_amount) AS avg_order_value
+    FROM keyed_lines l LEFT JOIN dim_date d ON d.date_key = l.date_key
+    GROUP BY d.year, d.month, d.month_name
+    ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST"""
+)
+
 KPI_REVENUE_GROWTH_SQL = _with(
     f"""SELECT year, month, month_name, revenue,
       CASE WHEN lag(revenue) OVER w IS NULL OR lag(revenue) OVER w = 0 THEN NULL

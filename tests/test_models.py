@@ -258,3 +258,25 @@ def test_return_and_payment_models_score_every_row_once(spark, small_dir):
     pays = jobs.run_payment_failure_model(spark, small_dir).collect()
     assert len(pays) == clean["payments"].count() == len({r.payment_id for r in pays})
     assert all(0.0 < r.failure_probability < 1.0 for r in pays)
+
+
+def test_churn_model_evaluation_matches_brute_force(spark, mid_dir):
+    out = jobs.run_churn_model_evaluation(spark, mid_dir).collect()
+    assert len(out) == 1
+    row = out[0]
+    clean = jobs.clean_tables(spark, mid_dir)
+    orders = models.buyer_orders(clean["orders"])
+    latest = orders.agg(F.max("order_day")).first()[0]
+    rows = models.with_segment(models.churn_rows(orders, latest), clean["customers"]).cache()
+    training = rows.where(F.col("window") > 1)
+    model = models.fit_churn(training)
+    held = model.transform(models.churn_inputs(rows.where(F.col("window") == 1)))
+    pairs = [(r.p, r.churned) for r in held.select(models.positive_probability().alias("p"), "churned").collect()]
+    rate = training.agg(F.avg("churned")).first()[0]
+    assert row.window == 1
+    assert row.buyers == len(pairs)
+    assert row.churners == sum(int(y) for _, y in pairs)
+    assert row.auc == pytest.approx(_auc(pairs), abs=1e-6)
+    assert row.log_loss == pytest.approx(_log_loss(pairs, lambda p: p), rel=1e-6)
+    assert row.base_rate_log_loss == pytest.approx(_log_loss(pairs, lambda p: rate), rel=1e-6)
+    assert row.log_loss < row.base_rate_log_loss

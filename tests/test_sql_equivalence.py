@@ -40,6 +40,12 @@ CASES = [
     ("mask_tables", jobs.run_mask_tables, S.MASK_TABLES_SQL, False),
     ("kpi_total_revenue", jobs.run_kpi_total_revenue, S.KPI_TOTAL_REVENUE_SQL, False),
     ("kpi_revenue_by_month", jobs.run_kpi_revenue_by_month, S.KPI_REVENUE_BY_MONTH_SQL, True),
+    (
+        "kpi_revenue_by_month_first_match",
+        jobs.run_kpi_revenue_by_month_first_match,
+        S.KPI_REVENUE_BY_MONTH_FIRST_MATCH_SQL,
+        True,
+    ),
     ("kpi_revenue_growth", jobs.run_kpi_revenue_growth, S.KPI_REVENUE_GROWTH_SQL, True),
     ("kpi_revenue_by_category", jobs.run_kpi_revenue_by_category, S.KPI_REVENUE_BY_CATEGORY_SQL, True),
     ("kpi_revenue_by_segment", jobs.run_kpi_revenue_by_segment, S.KPI_REVENUE_BY_SEGMENT_SQL, True),
