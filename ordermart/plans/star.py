@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +23,22 @@ def build_star(
     """Five dimensions and the fact from the five cleaned sources.
 
     Each keyed dimension is numbered once and checkpointed, and the fact looks
-    its keys up in those same tables, so fact keys always resolve. With
-    ``first_match`` the fact takes the lowest payment and shipping key of each
-    order instead of one row per (payment, shipment) pair.
+    its keys up in those same tables, so fact keys always resolve. The
+    dimensions are independent, so their numbering jobs are submitted together
+    from one thread each and share the cluster instead of queueing behind each
+    other. With ``first_match`` the fact takes the lowest payment and shipping
+    key of each order instead of one row per (payment, shipment) pair.
     """
-    tables = {
-        "dim_customer": dims.dim_customer(clean["customers"], as_of),
-        "dim_product": dims.dim_product(clean["products"]),
-        "dim_date": dims.dim_date(clean["orders"]),
-        "dim_shipping": dims.dim_shipping(clean["shipping"]),
-        "dim_payment": dims.dim_payment(clean["payments"]),
+    builders = {
+        "dim_customer": lambda: dims.dim_customer(clean["customers"], as_of),
+        "dim_product": lambda: dims.dim_product(clean["products"]),
+        "dim_date": lambda: dims.dim_date(clean["orders"]),
+        "dim_shipping": lambda: dims.dim_shipping(clean["shipping"]),
+        "dim_payment": lambda: dims.dim_payment(clean["payments"]),
     }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        tables = {name: future.result() for name, future in futures.items()}
     build_fact = fact_orders_first_match if first_match else fact_orders
     tables["fact_orders"] = build_fact(
         clean["orders"],
