@@ -9,6 +9,7 @@ task rather than as all of its rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -232,9 +233,15 @@ def rfm_scores(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         "monetary",
     ).checkpoint(eager=True)
 
+    # One small job per measure, submitted together: each thresholds row holds
+    # QUINTILES - 1 values.
+    measures = ("recency_days", "frequency", "monetary")
+    with ThreadPoolExecutor(max_workers=len(measures)) as pool:
+        rows = pool.map(lambda m: quintile_thresholds(per_buyer, m, "customer_key").first(), measures)
+        found = dict(zip(measures, rows))
+
     def score(value: str) -> Column:
-        # One small job per measure: the thresholds row holds QUINTILES - 1 values.
-        t = quintile_thresholds(per_buyer, value, "customer_key").first()
+        t = found[value]
         above = [F.when(F.col(value) > F.lit(t[f"t{s}"]), 1).otherwise(0) for s in range(1, QUINTILES)]
         total = above[0]
         for a in above[1:]:
