@@ -204,14 +204,16 @@ def chain_stages(df: DataFrame, rules: Sequence[Rule]) -> list[DataFrame]:
     return stages
 
 
-def _step_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``(step, rows)`` for the input (step 0) and the survivors of each rule.
+def _step_counts(df: DataFrame, rules: Sequence[Rule]) -> list[Column]:
+    """Row counts of the input (index 0) and of the survivors of each rule, as
+    scalar columns.
 
     Filter rules between two row-changing rules (deduplications, transforms)
     are counted together: one aggregation over the frame the last row-changing
     rule produced, with one conditional count per rule of the cumulative
     predicate. Each deduplication is therefore computed once, not once per
-    later rule.
+    later rule. Each aggregation is one scalar subquery; Spark evaluates it
+    once however many counts read from it.
     """
     segments: list[tuple[DataFrame, list[tuple[int, Column]]]] = []
     frame, pending, kept = df, [(0, None)], None
@@ -226,41 +228,38 @@ def _step_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             frame = frame.where(kept)
         frame, pending, kept = rule.apply(frame), [(step, None)], None
     segments.append((frame, pending))
-    counts = None
+    counts: dict[int, Column] = {}
     for frame, steps in segments:
         measures = [
-            (F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(f"s{step}") for step, cond in steps
+            (F.count(F.lit(1)) if cond is None else F.count_if(cond)).cast("long").alias(f"s{step}")
+            for step, cond in steps
         ]
-        pairs = [F.struct(F.lit(step).alias("step"), F.col(f"s{step}").alias("rows")) for step, _ in steps]
-        part = frame.agg(*measures).select(F.inline(F.array(*pairs)))
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+        row = frame.agg(F.struct(*measures).alias("counts")).scalar()
+        for step, _ in steps:
+            counts[step] = row[f"s{step}"]
+    return [counts[i] for i in range(len(rules) + 1)]
 
 
 def audit_chain(df: DataFrame, rules: Sequence[Rule], source: str) -> DataFrame:
     """Rows before, after and removed per rule, as one small table.
 
-    All per-step counts are one Spark job with one aggregation per
-    row-changing rule (see ``_step_counts``); counts are partial aggregates.
+    The counts are one aggregation per row-changing rule over the chain (see
+    ``_step_counts``), each a partial aggregate, read as scalar subqueries
+    into a table of one row per rule.
     """
     counts = _step_counts(df, rules)
-    labels = df.sparkSession.createDataFrame(
-        [(i + 1, r.label) for i, r in enumerate(rules)], "step int, rule string"
-    )
-    before = counts.select((F.col("step") + 1).alias("step"), F.col("rows").alias("rows_before"))
-    after = counts.where("step > 0").select("step", F.col("rows").alias("rows_after"))
-    return (
-        labels.join(before, "step")
-        .join(after, "step")
-        .select(
+    rows = [
+        F.struct(
             F.lit(source).alias("source"),
-            F.col("step").cast("int").alias("step"),
-            "rule",
-            F.col("rows_before").cast("long").alias("rows_before"),
-            F.col("rows_after").cast("long").alias("rows_after"),
-            (F.col("rows_before") - F.col("rows_after")).cast("long").alias("rows_removed"),
+            F.lit(step).cast("int").alias("step"),
+            F.lit(rule.label).alias("rule"),
+            counts[step - 1].alias("rows_before"),
+            counts[step].alias("rows_after"),
+            (counts[step - 1] - counts[step]).alias("rows_removed"),
         )
-    )
+        for step, rule in enumerate(rules, start=1)
+    ]
+    return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
 def rejected_rows(df: DataFrame, rules: Sequence[Rule], label_column: str = "rejected_by") -> DataFrame:
