@@ -57,42 +57,67 @@ def duplicate_report(raw: Mapping[str, DataFrame], keys: Mapping[str, Sequence[s
     return _union_all(parts)
 
 
-def _count_unmatched(per_key: DataFrame, key: str, known: DataFrame, known_key: str, weight: str) -> DataFrame:
-    """Sum of ``weight`` over keys of ``per_key`` absent from ``known``."""
-    ids = known.select(F.col(known_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return per_key.join(ids, key, "left_anti").agg(F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("n"))
+def _entry(kind: str, id_col: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), id_col.cast("string").alias("id"))
 
 
 def orphan_report(clean: Mapping[str, DataFrame]) -> DataFrame:
     """Broken references between the cleaned sources, as seven named counts.
 
-    Lines are first counted per customer id, per product id and per order id,
-    so each anti-join compares one row per distinct id, not every line.
+    Every reference is an entry ``(kind, id)``: each line gives its customer
+    id, product id and (twice, once to check against payments and once
+    against shipments) its order id, plus a marker when its order day is
+    unreadable; each customer, product, payment and shipment gives the id it
+    answers to. Both sides are counted per entry (one shuffle each, combined
+    map-side, so a very common id travels as one row per task) and matched
+    with one full outer join; NULL ids never match, so they count as broken.
+    The cleaned lines are therefore computed once for all seven checks.
     """
     lines, customers, products = clean["orders"], clean["customers"], clean["products"]
     payments, shipments = clean["payments"], clean["shipping"]
 
-    per_customer = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("w"))
-    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("w"))
-    line_orders = lines.select("order_id").distinct().withColumn("w", F.lit(1))
-    pay_orders = payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("w"))
-    ship_orders = shipments.groupBy("order_id").agg(F.count(F.lit(1)).alias("w"))
+    line_entries = F.array(
+        _entry("customer", F.col("customer_id")),
+        _entry("product", F.col("product_id")),
+        _entry("payment", F.col("order_id")),
+        _entry("shipment", F.col("order_id")),
+        F.when(leading_date("order_date").isNull(), _entry("bad_date", F.lit(None))),
+    )
+    from_lines = (
+        lines.select(F.inline(F.filter(line_entries, lambda e: e.isNotNull())))
+        .groupBy("kind", "id")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    references = _union_all(
+        [
+            customers.select(F.inline(F.array(_entry("customer", F.col("customer_id"))))),
+            products.select(F.inline(F.array(_entry("product", F.col("product_id"))))),
+            payments.select(F.inline(F.array(_entry("payment", F.col("order_id"))))),
+            shipments.select(F.inline(F.array(_entry("shipment", F.col("order_id"))))),
+        ]
+    )
+    known = references.groupBy("kind", "id").agg(F.count(F.lit(1)).alias("refs"))
+    joined = from_lines.join(known, ["kind", "id"], "full_outer")
+
+    kind = F.col("kind")
+    line_only = F.col("refs").isNull()
+    reference_only = F.col("lines").isNull()
+
+    def total(cond: Column, value: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(value))), F.lit(0)).cast("long")
 
     checks = [
-        ("line_unknown_customer", _count_unmatched(per_customer, "customer_id", customers, "customer_id", "w")),
-        ("line_unknown_product", _count_unmatched(per_product, "product_id", products, "product_id", "w")),
-        (
-            "line_bad_order_date",
-            lines.agg(F.count_if(leading_date("order_date").isNull()).cast("long").alias("n")),
-        ),
-        ("order_without_payment", _count_unmatched(line_orders, "order_id", payments, "order_id", "w")),
-        ("order_without_shipment", _count_unmatched(line_orders, "order_id", shipments, "order_id", "w")),
-        ("payment_unknown_order", _count_unmatched(pay_orders, "order_id", lines, "order_id", "w")),
-        ("shipment_unknown_order", _count_unmatched(ship_orders, "order_id", lines, "order_id", "w")),
+        ("line_unknown_customer", total((kind == "customer") & line_only, "lines")),
+        ("line_unknown_product", total((kind == "product") & line_only, "lines")),
+        ("line_bad_order_date", total(kind == "bad_date", "lines")),
+        ("order_without_payment", F.count_if((kind == "payment") & line_only).cast("long")),
+        ("order_without_shipment", F.count_if((kind == "shipment") & line_only).cast("long")),
+        ("payment_unknown_order", total((kind == "payment") & reference_only, "refs")),
+        ("shipment_unknown_order", total((kind == "shipment") & reference_only, "refs")),
     ]
-    return _union_all(
-        [df.select(F.lit(name).alias("check_name"), F.col("n").alias("row_count")) for name, df in checks]
-    )
+    counts = joined.agg(*[value.alias(name) for name, value in checks])
+    rows = [F.struct(F.lit(name).alias("check_name"), F.col(name).alias("row_count")) for name, _ in checks]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def landing_lag_histogram(order_lines: DataFrame) -> DataFrame:
