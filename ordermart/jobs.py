@@ -180,14 +180,16 @@ def run_mask_tables(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_tables(spark: SparkSession, folder: str, shared_fact: bool = False) -> dict[str, DataFrame]:
     """All sixteen KPIs over the masked warehouse.
 
-    With ``shared_fact`` the fact is built once and checkpointed to the shared
-    folder, so KPIs computed together read it instead of each rebuilding it
-    from the raw order lines.
+    With ``shared_fact`` the fact is built once and written as Parquet to a new
+    scratch folder under the shared folder, so KPIs computed together read it
+    instead of each rebuilding it from the raw order lines, and each reads
+    only the fact columns it uses.
     """
     tables = warehouse_tables(spark, folder)
     if shared_fact:
-        checkpoint_root(spark)
-        tables = {**tables, "fact_orders": tables["fact_orders"].checkpoint(eager=True)}
+        staged = f"{scratch_dir(spark, 'kpi-fact')}/fact_orders"
+        tables["fact_orders"].write.parquet(staged)
+        tables = {**tables, "fact_orders": spark.read.parquet(staged)}
     return kpis.kpi_suite(tables)
 
 
