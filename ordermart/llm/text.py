@@ -42,6 +42,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` spread."""
+    x = x.astype(np.uint64, copy=True)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    x ^= (x >> np.uint64(31)) ^ (x >> np.uint64(62))
+    return x
+
+
 _BYTE_VALUES = mix(mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_STEP)))
 _powers: dict[str, np.ndarray] = {}
 
