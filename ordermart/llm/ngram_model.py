@@ -155,11 +155,19 @@ def _mapped(path: str, kind: str) -> np.ndarray:
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Place of each key, or the length of the array if it is missing."""
+    """Place of each key, or the length of the array if it is missing.
+
+    The keys are looked up in order, so that the search walks through the array once
+    instead of fetching a far page for each step of each key.
+    """
     if not len(sorted_keys):
         return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, len(sorted_keys))
+    order = np.argsort(keys)
+    wanted = keys[order]
+    at = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.where(sorted_keys[at] == wanted, at, len(sorted_keys))
+    return out
 
 
 def _pair_keys(words: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.ndarray:
