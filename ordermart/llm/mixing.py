@@ -108,22 +108,29 @@ def _fill(sizes: DataFrame, open_: dict[str | None, tuple[float, int]]) -> dict[
     return found
 
 
-def _bands(sizes: DataFrame, budgets: dict[str | None, float], near: dict[str | None, float]) -> dict[str | None, list[tuple[int, int, float]]]:
+def _bands(sizes: DataFrame, budgets: dict[str | None, float], near: dict[str | None, float], turns: dict[str | None, int]) -> dict[str | None, list[tuple[int, int, float]]]:
     """For each source the stretches of the line to take, each with a largest size.
 
     The first stretch ends at the document that no longer fits the budget. If what is
     left is more than the source may miss (``near``), the next stretch fills it with the
-    documents behind that one which still fit, and so on.
+    documents behind that one which still fit, and so on. A source whose other documents
+    cannot make up for one too large begins again, at most ``turns`` times in all.
     """
     bands = {name: [] for name in budgets}
     open_ = {name: (budget, 0) for name, budget in budgets.items() if budget > near[name]}
+    left = dict(turns)
     while open_:
         after = {}
         for name, (place, words) in _fill(sizes, open_).items():
             budget, begin = open_[name]
             bands[name].append((begin, place, budget))
-            if budget - words > near[name] and place < 1 << PLACE_BITS:
+            if budget - words <= near[name]:
+                continue
+            if place < 1 << PLACE_BITS:
                 after[name] = (budget - words, place + 1)
+            elif (words or begin) and left[name] > 1:
+                left[name] -= 1
+                after[name] = (budget - words, 0)
         open_ = after
     return bands
 
@@ -148,7 +155,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     wanted = targets(totals, weights, max_repeats)
     whole = {name: min(max_repeats, int(wanted[name] // size)) if size else 0 for name, size in totals.items()}
     rest = {name: wanted[name] - whole[name] * size for name, size in totals.items()}
-    bands = _bands(sizes, rest, {name: TOLERANCE * target for name, target in wanted.items()})
+    bands = _bands(sizes, rest, {name: TOLERANCE * target for name, target in wanted.items()}, {name: max_repeats - n for name, n in whole.items()})
     cells = [(name, size, wanted[name], whole[name]) for name, size in totals.items()] or [(None, 0, 0.0, 0)]
     plan = _table(spark, cells, "name string, source_size bigint, target double, whole int")
     taken = [(name, *band) for name, own in bands.items() for band in own] or [(None, 0, 0, 0.0)]
@@ -157,8 +164,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     out = packed(docs, "source").join(F.broadcast(plan) if len(cells) <= 10_000 else plan, F.col("key_source").eqNullSafe(F.col("name")))
     place, size = _place(F.col("doc.doc_id"), F.col("doc.text")), n_words(F.col("doc.text"))
     out = out.select("doc", "source_size", "target", "whole", "bands", place.alias("place"), size.alias("size"))
-    once_more = F.exists("bands", lambda b: (F.col("place") >= b["begin"]) & (F.col("place") < b["end"]) & (F.col("size") <= b["most"]))
-    times = F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int")
+    more = F.filter("bands", lambda b: (F.col("place") >= b["begin"]) & (F.col("place") < b["end"]) & (F.col("size") <= b["most"]))
+    times = F.col("whole") + F.when(F.col("bands").isNotNull(), F.size(more)).otherwise(0)
     return out.select("doc", F.struct("size", "source_size", "target", times.alias("times")).alias("mix"))
 
 
