@@ -9,7 +9,6 @@ default job description (rule chains, masking policy, as_of 2025-01-01).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.operators import cleaning, dimensions, fact, kpis, masking, models, reports
 from ordermart.operators.numbering import surrogate_keys
@@ -18,7 +17,7 @@ from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RUL
 from ordermart.plans.star import build_star, table_sizes
 from ordermart.plans import warehouse_job as wj
 from ordermart.schemas import ORDER_LINES, PAYMENTS, SHOPPERS
-from ordermart.session import checkpoint_root, scratch_dir
+from ordermart.session import scratch_dir
 from ordermart.sources import files
 from ordermart.sources.tables import customer_changes, raw_source, raw_sources, read_table
 from ordermart.streaming import customers
@@ -49,6 +48,17 @@ def warehouse_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return masked
 
 
+def dimension_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """The named dimensions alone, unmasked."""
+    return build_star(clean_tables(spark, folder), DEFAULT_AS_OF, only=names)
+
+
+def masked_dimensions(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """The named dimensions alone, after their part of the default masking policy."""
+    policy = [rule for rule in DEFAULT_MASKING if rule["table"] in names]
+    return masking.mask_tables(dimension_tables(spark, folder, *names), policy)[0]
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -66,7 +76,11 @@ def run_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reject_report(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.rejected_rows(raw_source(spark, folder, "orders"), _orders_rules())
+    """The rejected order lines, written to a quarantine table and read from there."""
+    rejected = cleaning.rejected_rows(raw_source(spark, folder, "orders"), _orders_rules())
+    path = f"{scratch_dir(spark, 'quarantine')}/order_lines"
+    files.write_table(rejected, path, "parquet")
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def run_dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +164,7 @@ def run_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _masked_column(spark: SparkSession, folder: str, table: str, column: str) -> DataFrame:
-    wh = warehouse_tables(spark, folder)
-    return wh[table].select(ROW_IDS[table], column)
+    return masked_dimensions(spark, folder, table)[table].select(ROW_IDS[table], column)
 
 
 def run_mask_email(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +184,7 @@ def run_mask_card(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_mask_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return masking.masked_cells(warehouse_tables(spark, folder), DEFAULT_MASKING, ROW_IDS)
+    return masking.masked_cells(masked_dimensions(spark, folder, *ROW_IDS), DEFAULT_MASKING, ROW_IDS)
 
 
 # ------------------------------------------------------------------- KPIs
@@ -209,17 +222,25 @@ run_kpi_revenue_by_category = _kpi("kpi_revenue_by_category")
 run_kpi_revenue_by_segment = _kpi("kpi_revenue_by_segment")
 run_kpi_aov = _kpi("kpi_aov")
 run_kpi_customer_lifetime_value = _kpi("kpi_customer_lifetime_value")
-run_kpi_customer_acquisition = _kpi("kpi_customer_acquisition")
 run_kpi_churn_rate = _kpi("kpi_churn_rate")
 run_kpi_repeat_purchase_rate = _kpi("kpi_repeat_purchase_rate")
 run_kpi_avg_orders_per_customer = _kpi("kpi_avg_orders_per_customer")
 run_kpi_top_products_by_revenue = _kpi("kpi_top_products_by_revenue")
 run_kpi_top_products_by_quantity = _kpi("kpi_top_products_by_quantity")
-run_kpi_product_profit_margin = _kpi("kpi_product_profit_margin")
 run_kpi_category_contribution = _kpi("kpi_category_contribution")
 run_kpi_avg_discount_by_category = _kpi("kpi_avg_discount_by_category")
 
 
+def run_kpi_customer_acquisition(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups by month, from the customer dimension alone."""
+    return kpis.kpi_customer_acquisition(masked_dimensions(spark, folder, "dim_customer")["dim_customer"])
+
+
+def run_kpi_product_profit_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue margins, from the product dimension alone."""
+    return kpis.kpi_product_profit_margin(masked_dimensions(spark, folder, "dim_product")["dim_product"])
+
+
 def run_kpi_revenue_by_month_first_match(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue over the first-match fact: an order with several
     payments or shipments counts each of its lines once, so revenue is not
@@ -229,11 +250,9 @@ def run_kpi_revenue_by_month_first_match(spark: SparkSession, folder: str) -> Da
 
 
 def run_kpi_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return table_sizes(kpi_tables(spark, folder, shared_fact=True), name_col="kpi_name")
-
-
-def run_kpi_suite_sizes(tables) -> DataFrame:
-    return table_sizes(tables, name_col="kpi_name")
+    """All KPI tables produced and written, then counted."""
+    out = f"{scratch_dir(spark, 'kpi-suite')}/kpis"
+    return table_sizes(wj.write_kpis(kpi_tables(spark, folder, shared_fact=True), out), name_col="kpi_name")
 
 
 # ---------------------------------------------------------------- reports
@@ -259,19 +278,29 @@ def run_payment_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_status_summary(clean_tables(spark, folder)["payments"])
 
 
+def _buyer_days(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Who ordered on which day, and the calendar."""
+    clean = clean_tables(spark, folder)
+    dims = build_star(clean, DEFAULT_AS_OF, only=("dim_customer", "dim_date"))
+    return fact.buyer_days(clean["orders"], dims["dim_customer"], dims["dim_date"]), dims["dim_date"]
+
+
 def run_monthly_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    star = star_tables(spark, folder)
-    return reports.monthly_active_buyers(star["fact_orders"], star["dim_date"])
+    return reports.monthly_active_buyers(*_buyer_days(spark, folder))
 
 
 def run_approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    star = star_tables(spark, folder)
-    return reports.approx_monthly_buyers(star["fact_orders"], star["dim_date"])
+    return reports.approx_monthly_buyers(*_buyer_days(spark, folder))
 
 
 def run_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    star = star_tables(spark, folder)
-    return reports.cohort_retention(star["fact_orders"], star["dim_date"])
+    return reports.cohort_retention(*_buyer_days(spark, folder))
+
+
+def run_refund_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned shipments and failed payments by month of order, and the revenue they touch."""
+    clean = clean_tables(spark, folder)
+    return reports.refund_report(clean["orders"], clean["payments"], clean["shipping"])
 
 
 def run_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,7 +396,7 @@ def run_write_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def run_write_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The sixteen KPI tables overwritten and read back."""
     out = f"{scratch_dir(spark, 'kpis')}/kpis"
-    back = wj.write_kpis(kpi_tables(spark, folder), out, "parquet")
+    back = wj.write_kpis(kpi_tables(spark, folder, shared_fact=True), out, "parquet")
     return wj.table_manifest(back, "kpi_name", False)
 
 
@@ -397,4 +426,4 @@ def run_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_history(clean_tables(spark, folder)["customers"], customer_changes(spark, folder))
 
 
-__all__ = [n for n in dir() if n.startswith("run_")] + ["clean_tables", "star_tables", "warehouse_tables", "F"]
+__all__ = [n for n in dir() if n.startswith("run_")] + ["clean_tables", "star_tables", "warehouse_tables"]

@@ -16,7 +16,7 @@ next to each other, so they share one hash partitioning of the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.amounts import line_amount_columns
@@ -52,14 +52,29 @@ def _lines_with_keys(
         "unit_price",
         *[c.alias(n) for n, c in line_amount_columns().items()],
     )
-    first_day = dim_date.agg(F.min("full_date")).scalar()
     return (
         lines.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
         .join(dim_product.select("product_id", "product_key"), "product_id", "left")
-        .withColumn("date_key", (F.datediff("_order_day", first_day) + 1).cast("long"))
+        .withColumn("date_key", _date_key("_order_day", dim_date))
     )
 
 
+def _date_key(day: str, dim_date: DataFrame) -> Column:
+    """The calendar's key of a day: days since its first day, from 1."""
+    return (F.datediff(day, dim_date.agg(F.min("full_date")).scalar()) + 1).cast("long")
+
+
+def buyer_days(clean_lines: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Customer and date key of each clean line.
+
+    Payments and shipments never change who ordered when, so reports that count
+    buyers use this in place of the whole fact.
+    """
+    lines = clean_lines.select("customer_id", leading_date("order_date").alias("_order_day"))
+    known = lines.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
+    return known.select("customer_key", _date_key("_order_day", dim_date).alias("date_key"))
+
+
 def fact_orders(
     clean_lines: DataFrame,
     dim_customer: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.functions.amounts import line_amount_columns
 from ordermart.functions.dates import leading_date, utc_day
 from ordermart.operators.numbering import with_global_position
 from ordermart.schemas import SOURCE_KEYS, SOURCE_ORDER, WAREHOUSE_TABLES
@@ -151,6 +152,31 @@ def payment_status_summary(payment_rows: DataFrame) -> DataFrame:
     )
 
 
+def refund_report(lines: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Returned shipments and failed payments per month of order.
+
+    The inputs are cleaned. The month is that of the order's first day, NULL for
+    orders without a line or a valid day. Revenue is the net amount of the orders
+    touched, each order line counted once in each column, however often the order was
+    returned or its payment failed.
+    """
+    net = line_amount_columns()["net_amount"]
+    orders = lines.groupBy("order_id").agg(
+        F.min(leading_date("order_date")).alias("day"), F.sum(F.when(~F.isnan(net), net)).alias("net")
+    )
+    returned = shipments.where("status = 'Returned'").groupBy("order_id").agg(F.count(F.lit(1)).alias("returned"))
+    failed = payments.where("payment_status = 'Failed'").groupBy("order_id").agg(F.count(F.lit(1)).alias("failed"))
+    touched = returned.join(failed, "order_id", "full").join(orders, "order_id", "left")
+    revenue = lambda of: F.coalesce(F.sum(F.when(of, F.col("net"))), F.lit(0.0))
+    return touched.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.coalesce(F.sum("returned"), F.lit(0)).cast("long").alias("returned_shipments"),
+        F.coalesce(F.sum("failed"), F.lit(0)).cast("long").alias("failed_payments"),
+        revenue(F.col("returned").isNotNull()).alias("returned_revenue"),
+        revenue(F.col("failed").isNotNull()).alias("failed_revenue"),
+        revenue(F.lit(True)).alias("touched_revenue"),
+    )
+
+
 # -------------------------------------------------------------- customers
 
 
@@ -306,16 +332,20 @@ def product_affinity(clean_lines: DataFrame, k: int = 100) -> DataFrame:
     ).limit(k)
 
 
-def heavy_hitter_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
+def heavy_hitter_products(fact: DataFrame, min_share: float = 0.01, buckets: int = 4096) -> DataFrame:
     """Products whose units are at least ``min_share`` of all units sold.
 
-    Units per product are summed with map-side combining (state bounded by the
-    distinct products a task sees), and the total is a one-row aggregate of the
-    same table, so the reported quantities are exact.
+    Units are first summed in a fixed number of hash buckets. A product can only
+    reach the share if its bucket does, and at most ``1 / min_share`` buckets do, so
+    the second pass totals few products, whatever the size of the catalogue. The
+    quantities reported are exact.
     """
-    rows = fact.where(F.col("product_key").isNotNull() & F.col("quantity").isNotNull())
-    per_product = rows.groupBy("product_key").agg(F.sum("quantity").alias("_units"))
+    bucket = F.pmod(F.xxhash64("product_key"), F.lit(buckets)).alias("_bucket")
+    rows = fact.where(F.col("product_key").isNotNull() & F.col("quantity").isNotNull()).select("product_key", "quantity", bucket)
     total = rows.agg(F.sum("quantity")).scalar()
+    heavy = rows.groupBy("_bucket").agg(F.sum("quantity").alias("_units")).where(F.col("_units") >= F.lit(min_share) * total)
+    candidates = rows.join(F.broadcast(heavy.select("_bucket")), "_bucket", "left_semi")
+    per_product = candidates.groupBy("product_key").agg(F.sum("quantity").alias("_units"))
     return per_product.where(F.col("_units") >= F.lit(min_share) * total).select(
         F.col("product_key").cast("long"), F.col("_units").cast("double").alias("est_quantity")
     )

@@ -168,3 +168,23 @@ PII_LEAK_CHECK_SQL = (
     "UNION SELECT card_number FROM payments WHERE card_number IS NOT NULL) "
     + " UNION ALL ".join(_leak_branch(t, c) for t, cols in WAREHOUSE_TEXT_COLUMNS.items() for c in cols)
 )
+
+REFUND_REPORT_SQL = f"""
+WITH {CLEAN_SOURCES_CTES},
+priced AS (
+  SELECT order_id, {leading_date_sql('order_date')} AS day,
+    quantity * unit_price - quantity * unit_price * discount_pct + quantity * unit_price * tax_pct AS net
+  FROM clean_order_lines
+),
+per_order AS (SELECT order_id, min(day) AS day, sum(net) FILTER (WHERE NOT isnan(net)) AS net FROM priced GROUP BY order_id),
+marks AS (
+  SELECT order_id, 1 AS returned, 0 AS failed FROM clean_shipments WHERE status = 'Returned'
+  UNION ALL SELECT order_id, 0, 1 FROM clean_payments WHERE payment_status = 'Failed'
+),
+touched AS (SELECT order_id, sum(returned) AS returned, sum(failed) AS failed FROM marks GROUP BY order_id)
+SELECT year(day) AS year, month(day) AS month, sum(returned) AS returned_shipments, sum(failed) AS failed_payments,
+  coalesce(sum(net) FILTER (WHERE returned > 0), 0) AS returned_revenue,
+  coalesce(sum(net) FILTER (WHERE failed > 0), 0) AS failed_revenue,
+  coalesce(sum(net), 0) AS touched_revenue
+FROM touched LEFT JOIN per_order USING (order_id) GROUP BY 1, 2
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -19,9 +19,13 @@ def build_star(
     clean: Mapping[str, DataFrame],
     as_of: _dt.date | str | None = DEFAULT_AS_OF,
     first_match: bool = False,
+    only: Collection[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Five dimensions and the fact from the five cleaned sources.
 
+    ``only`` names the dimensions to build when the others and the fact are not
+    needed; nothing is read or numbered for tables left out.
+
     Each keyed dimension is numbered once and checkpointed, and the fact looks
     its keys up in those same tables, so fact keys always resolve. The
     dimensions are independent, so their numbering jobs are submitted together
@@ -36,9 +40,13 @@ def build_star(
         "dim_shipping": lambda: dims.dim_shipping(clean["shipping"]),
         "dim_payment": lambda: dims.dim_payment(clean["payments"]),
     }
+    if only is not None:
+        builders = {name: builders[name] for name in only}
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         futures = {name: pool.submit(build) for name, build in builders.items()}
         tables = {name: future.result() for name, future in futures.items()}
+    if only is not None:
+        return tables
     build_fact = fact_orders_first_match if first_match else fact_orders
     tables["fact_orders"] = build_fact(
         clean["orders"],

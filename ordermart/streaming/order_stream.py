@@ -88,15 +88,17 @@ def revenue_by_day_stream(
     """Keep daily revenue of the clean lines current from the landing stream.
 
     Each micro-batch is merged into the survivor store (see
-    ``ordermart.streaming.survivors``) under its zero-padded batch id, and the
-    version carries the daily totals recomputed from its clean table. A late
+    ``ordermart.streaming.survivors``) under the stream's own id and its batch
+    number, and the version carries the daily totals recomputed from its clean table. A late
     line or a correction therefore updates its day, a replaced survivor leaves
     its old day, and a micro-batch that Spark repeats after a failure is
-    recognised by its id and skipped.
+    recognised by its id and skipped. A new checkpoint folder starts a new
+    stream, whose batches are never taken for those of an earlier one.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, store, f"{batch_id:012d}", batch, rules, derived={"daily": daily_revenue})
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_batch(spark, store, f"{stream}-{batch_id:012d}", batch, rules, derived={"daily": daily_revenue})
 
     writer = (
         landing_stream(spark, landing_dir, schema, files_per_trigger)

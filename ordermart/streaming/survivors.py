@@ -21,6 +21,10 @@ A batch is visible only once its commit record is written, and the record is
 written after every table of the version. A stop at any point leaves the last
 committed version intact; a rerun repeats the uncommitted batch into a fresh
 version folder. Loading a batch id that is already committed changes nothing.
+
+Commits are numbered in the order they are made, and the highest number is the
+current version. Batch ids only tell batches apart, so a batch that lands late
+is merged into the current version like any other.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import Rule, apply_rules, dedup_by_key
 
-COMMIT_SCHEMA = "batch_id string, parts array<string>, version_path string, committed_at timestamp"
+COMMIT_SCHEMA = "sequence bigint, batch_id string, parts array<string>, version_path string, committed_at timestamp"
 
 
 def split_chain(rules: Sequence[Rule]) -> tuple[tuple[str, ...], list[Rule]]:
@@ -59,19 +63,21 @@ def commits(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def committed_parts(spark: SparkSession, store: str) -> set[str]:
-    """Every batch part (for example a landing day) already committed.
+def committed_parts(spark: SparkSession, store: str, among: Sequence[str] | None = None) -> set[str]:
+    """The batch parts (for example landing days) already committed.
 
-    The set has one entry per committed part, so it is bounded by the number
-    of batches, not by the data.
+    With ``among`` only those parts are looked up, so the answer stays small
+    however long the store has been running.
     """
-    rows = commits(spark, store).select(F.explode("parts").alias("p")).distinct().collect()
-    return {r.p for r in rows}
+    parts = commits(spark, store).select(F.explode("parts").alias("p"))
+    if among is not None:
+        parts = parts.where(F.col("p").isin(list(among)))
+    return {r.p for r in parts.distinct().collect()}
 
 
 def latest_version(spark: SparkSession, store: str) -> str | None:
     """Folder of the last committed version, or None before the first commit."""
-    row = commits(spark, store).agg(F.max_by("version_path", "batch_id").alias("v")).first()
+    row = commits(spark, store).agg(F.max_by("version_path", "sequence").alias("v")).first()
     return row.v if row is not None else None
 
 
@@ -92,15 +98,15 @@ def merge_batch(
 ) -> bool:
     """Merge one batch into the store and commit it; False if already committed.
 
-    ``batch_id`` orders commits (later ids are later versions) and ``parts``
-    names what the batch covers (default: the id itself); a batch whose parts
-    are all committed is skipped. ``derived`` maps extra table names to
+    ``batch_id`` names the batch and ``parts`` what it covers (default: the id
+    itself); a batch whose parts are all committed is skipped. Batches may come
+    in any order. ``derived`` maps extra table names to
     functions of the clean table, written with the version (for example daily
     totals). ``rows`` must have the survivors' columns.
     """
     keys, filters = split_chain(rules)
     parts = list(parts) if parts else [batch_id]
-    if set(parts) <= committed_parts(spark, store):
+    if set(parts) <= committed_parts(spark, store, parts):
         return False
     columns = rows.columns
     previous = current_table(spark, store, "survivors")
@@ -112,7 +118,8 @@ def merge_batch(
     clean = spark.read.parquet(f"{version}/clean")
     for name, fn in (derived or {}).items():
         fn(clean).write.mode("errorifexists").parquet(f"{version}/{name}")
-    record = spark.createDataFrame([(batch_id, parts, version, None)], COMMIT_SCHEMA).withColumn(
+    last = commits(spark, store).agg(F.max("sequence")).first()[0] or 0
+    record = spark.createDataFrame([(last + 1, batch_id, parts, version, None)], COMMIT_SCHEMA).withColumn(
         "committed_at", F.current_timestamp()
     )
     record.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
@@ -138,8 +145,8 @@ def load_partitioned_batches(
     last commit. ``stop_after`` stops after that many commits. Returns the
     number of commits made. Only the distinct part values reach the driver.
     """
-    done = committed_parts(spark, store)
     values = [r[0] for r in landing.select(F.col(part_column).cast("string")).distinct().orderBy(1).collect()]
+    done = committed_parts(spark, store, values)
     pending = [v for v in values if v not in done]
     made = 0
     for i in range(0, len(pending), parts_per_commit):

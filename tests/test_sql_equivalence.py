@@ -65,6 +65,7 @@ CASES = [
     ("landing_lag_histogram", jobs.run_landing_lag_histogram, R.LANDING_LAG_HISTOGRAM_SQL, False),
     ("delivery_performance", jobs.run_delivery_performance, R.DELIVERY_PERFORMANCE_SQL, False),
     ("payment_status_summary", jobs.run_payment_status_summary, R.PAYMENT_STATUS_SUMMARY_SQL, False),
+    ("refund_report", jobs.run_refund_report, R.REFUND_REPORT_SQL, False),
     ("monthly_active_buyers", jobs.run_monthly_active_buyers, R.MONTHLY_ACTIVE_BUYERS_SQL, False),
     ("cohort_retention", jobs.run_cohort_retention, R.COHORT_RETENTION_SQL, False),
     ("rfm_scores", jobs.run_rfm_scores, R.RFM_SCORES_SQL, False),
