@@ -31,9 +31,11 @@ from ordermart.session import scratch_dir
 from ordermart.sources.tables import read_table
 
 #: Text bytes for each range of hashes, and the most ranges; both set the size of a group.
-RANGE_BYTES, MAX_RANGES = 16 << 20, 1 << 14
+RANGE_BYTES, MAX_RANGES = 4 << 20, 1 << 14
 #: Tokens that a task gathers before it sorts and sends them.
-GATHER = 4 << 20
+GATHER = 1 << 20
+#: Text bytes that are counted or scored at a time.
+PORTION = 1 << 20
 #: The hash of the end of a text, which counts as a token.
 END = np.uint64(0)
 
@@ -88,7 +90,7 @@ def _counted(docs: DataFrame, keys: Callable[[pa.Array], np.ndarray], ranges: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for part in texts.slices(batch.column(0)):
+            for part in texts.slices(batch.column(0), PORTION):
                 held.append(keys(part))
                 if sum(map(len, held)) >= GATHER:
                     yield packs(held)
@@ -117,10 +119,10 @@ def _merged_words(table: pa.Table) -> pa.Table:
     return pa.table([[x] for x in row], schema=pa.schema([("part", pa.int32()), ("n", pa.int64()), ("total", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
 
-def _publish(rows: DataFrame, folder: str, columns: dict[str, int]) -> int:
+def _publish(rows: DataFrame, folder: str, columns: dict[str, int], make: Callable[[dict], dict[str, bytes]] = dict) -> int:
     """Write packed columns, in the order of ``part``, as one file each; return the length.
 
-    ``columns`` gives the bytes of an entry. Each task writes its rows at their place in
+    ``columns`` gives the bytes of an entry, and ``make`` turns a row into the columns. Each task writes its rows at their place in
     the file, so a repeated task writes the same bytes again.
     """
     sizes = sorted((row["part"], row["n"]) for row in rows.select("part", "n").collect())
@@ -131,11 +133,13 @@ def _publish(rows: DataFrame, folder: str, columns: dict[str, int]) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.makedirs(folder, exist_ok=True)
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                made = make(row)
                 for name, width in columns.items():
                     file = os.open(f"{folder}/{name}", os.O_CREAT | os.O_WRONLY, 0o644)
                     try:
-                        data, place = memoryview(row[name]), begins[row["part"]] * width
+                        data, place = memoryview(made[name]), begins[row["part"]] * width
                         while data:
                             done = os.pwrite(file, data, place)
                             data, place = data[done:], place + done
@@ -144,7 +148,7 @@ def _publish(rows: DataFrame, folder: str, columns: dict[str, int]) -> int:
                         os.close(file)
             yield pa.record_batch([batch.column("part")], ["part"])
 
-    rows.select("part", *columns).mapInArrow(write, "part int").agg(F.count("*")).collect()
+    rows.mapInArrow(write, "part int").agg(F.count("*")).collect()
     return at
 
 
@@ -271,25 +275,18 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
     word_discount = _discounts(np.array(few))
     unseen = float(word_discount[1:] @ [few[0], few[1], more] / kinds / (vocabulary + 1)) if vocabulary else 1.0
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                x = np.frombuffer(row["figures"], np.int64).reshape(-1, 5)
-                lower = (x[:, 4] - word_discount[np.minimum(x[:, 4], 3)]) / max(kinds, 1) + unseen
-                backoff = x[:, 1:4] @ pair_discount[1:] / np.maximum(x[:, 0], 1)
-                backoff[x[:, 0] == 0] = 1.0
-                columns = [lower.astype("f8").tobytes(), x[:, 0].astype("f8").tobytes(), backoff.astype("f8").tobytes()]
-                yield pa.record_batch([pa.array([row["part"]], pa.int32()), pa.array([row["n"]], pa.int64()), *(pa.array([c], pa.binary()) for c in columns)], ["part", "n", "lower", "context", "backoff"])
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                counts = np.frombuffer(row["counts"], np.uint32)
-                weights = (counts - pair_discount[np.minimum(counts, 3)]).astype("f4")
-                yield pa.record_batch([pa.array([row["part"]], pa.int32()), pa.array([row["n"]], pa.int64()), pa.array([row["pairs"]], pa.binary()), pa.array([weights.tobytes()], pa.binary())], ["part", "n", "pairs", "pair_weights"])
+    def word_columns(row: dict) -> dict[str, bytes]:
+        x = np.frombuffer(row["figures"], np.int64).reshape(-1, 5)
+        lower = (x[:, 4] - word_discount[np.minimum(x[:, 4], 3)]) / max(kinds, 1) + unseen
+        backoff = np.where(x[:, 0] > 0, x[:, 1:4] @ pair_discount[1:] / np.maximum(x[:, 0], 1), 1.0)
+        return {"lower": lower.tobytes(), "context": x[:, 0].astype("f8").tobytes(), "backoff": backoff.tobytes()}
+
+    def pair_columns(row: dict) -> dict[str, bytes]:
+        counts = np.frombuffer(row["counts"], np.uint32)
+        return {"pairs": row["pairs"], "pair_weights": (counts - pair_discount[np.minimum(counts, 3)]).astype("f4").tobytes()}
 
-    _publish(figures.select("part", "n", "figures").mapInArrow(finish, "part int, n bigint, lower binary, context binary, backoff binary"), folder, {"lower": 8, "context": 8, "backoff": 8})
-    _publish(pairs.select("part", "n", "pairs", "counts").mapInArrow(weigh, "part int, n bigint, pairs binary, pair_weights binary"), folder, {"pairs": 8, "pair_weights": 4})
+    _publish(figures.select("part", "n", "figures"), folder, {"lower": 8, "context": 8, "backoff": 8}, word_columns)
+    _publish(pairs.select("part", "n", "pairs", "counts"), folder, {"pairs": 8, "pair_weights": 4}, pair_columns)
     return NgramModel(folder, int(tokens), vocabulary, unseen)
 
 
@@ -327,7 +324,7 @@ def score(column: pa.Array, model: NgramModel) -> pa.Array:
 def _scorer(model: NgramModel):
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, log10: double>")
     def scored(column: pa.Array) -> pa.Array:
-        parts = [score(part, model) for part in texts.slices(column)]
+        parts = [score(part, model) for part in texts.slices(column, PORTION)]
         return pa.concat_arrays(parts) if parts else score(column, model)
 
     return scored
