@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the star schema, masking and KPI jobs.
 
 The WITH-clause members below build the six warehouse tables from the raw
-tables exactly as the contracts of the Spark jobs state; each query constant
+tables by the same rules as the Spark jobs; each query constant
 then selects one result. The tests run both and compare.
 """
 
