@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ordermart.functions.amounts import line_amount_columns
 from ordermart.functions.dates import leading_date
 from ordermart.operators.cleaning import Rule
-from ordermart.streaming.survivors import merge_batch
+from ordermart.streaming.survivors import current_totals, merge_batch
 
 DEFAULT_FILES_PER_TRIGGER = 31
 
@@ -66,12 +66,20 @@ def ingest_landing(
     return writer.start()
 
 
-def daily_revenue(clean_lines: DataFrame) -> DataFrame:
-    """Clean lines and the sum of their net amount per order day (NULL days one row)."""
+def daily_totals(clean_lines: DataFrame) -> DataFrame:
+    """Per order day (NULL days one row): lines, lines with a net amount, and its sum."""
     net = line_amount_columns()["net_amount"]
     return clean_lines.groupBy(leading_date("order_date").alias("order_day")).agg(
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        F.sum(net).cast("double").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(net).alias("priced"),
+        F.coalesce(F.sum(net), F.lit(0.0)).alias("revenue"),
+    )
+
+
+def revenue_by_day(spark: SparkSession, store: str) -> DataFrame:
+    """Clean lines and net revenue per order day, as the stream has left them in its store."""
+    return current_totals(spark, store).where("lines > 0").select(
+        "order_day", "lines", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue")
     )
 
 
@@ -87,18 +95,18 @@ def revenue_by_day_stream(
 ):
     """Keep daily revenue of the clean lines current from the landing stream.
 
-    Each micro-batch is merged into the survivor store (see
+    Each micro-batch is added to the order store (see
     ``ordermart.streaming.survivors``) under the stream's own id and its batch
-    number, and the version carries the daily totals recomputed from its clean table. A late
-    line or a correction therefore updates its day, a replaced survivor leaves
-    its old day, and a micro-batch that Spark repeats after a failure is
+    number, together with what it changes in the daily totals; ``revenue_by_day``
+    reads them. A late line or a correction therefore updates its day, a replaced
+    line leaves its old day, and a micro-batch that Spark repeats after a failure is
     recognised by its id and skipped. A new checkpoint folder starts a new
     stream, whose batches are never taken for those of an earlier one.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        merge_batch(spark, store, f"{stream}-{batch_id:012d}", batch, rules, derived={"daily": daily_revenue})
+        merge_batch(spark, store, f"{stream}-{batch_id:012d}", batch, rules, totals=daily_totals)
 
     writer = (
         landing_stream(spark, landing_dir, schema, files_per_trigger)

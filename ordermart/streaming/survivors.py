@@ -7,38 +7,49 @@ smaller twin can replace a survivor that failed a filter, reviving its key,
 and a later survivor that fails a filter removes a key that was clean. Because
 the survivor of a key is the smallest row by a fixed order, merging is
 associative and commutative: survivors(A + B) = survivors(survivors(A) + B),
-so the stored table after any sequence of batches equals the chain applied to
-all rows at once, whatever the arrival order.
+so the store holds the chain applied to all rows at once, whatever the arrival
+order.
 
-Layout of a store folder::
+A batch is written as a run of its own, so a commit costs as much as its batch
+and not as much as the store. Readers merge the runs. Whenever ``FAN_IN`` runs of
+one level have gathered, they are compacted into one run of the next level: a row
+is rewritten once per level, and a reader meets few runs. Layout::
 
-    <store>/versions/<batch>-<unique>/survivors   one row per key
-    <store>/versions/<batch>-<unique>/clean       survivors passing the filters
-    <store>/versions/<batch>-<unique>/<extra>     derived tables (optional)
-    <store>/_commits/                             one record per committed batch
+    <store>/runs/<batch>-<unique>/rows     the survivors of the run, one row per key
+    <store>/runs/<batch>-<unique>/totals   what the run changed in the totals (optional)
+    <store>/_commits/                      one record per committed batch
 
-A batch is visible only once its commit record is written, and the record is
-written after every table of the version. A stop at any point leaves the last
-committed version intact; a rerun repeats the uncommitted batch into a fresh
-version folder. Loading a batch id that is already committed changes nothing.
+A batch is visible only once its commit record is written, which happens last and
+names every run the table then consists of. A stop at any point leaves the last
+commit intact; a rerun repeats the uncommitted batch into a fresh folder. Loading a
+batch that is already committed changes nothing. Runs that the last commit no
+longer names are left to the owner of the store, as a reader may still use them.
 
 Commits are numbered in the order they are made, and the highest number is the
-current version. Batch ids only tell batches apart, so a batch that lands late
-is merged into the current version like any other.
+current one. Batch ids only tell batches apart, so a batch that lands late is
+added like any other.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import Rule, apply_rules, dedup_by_key
 
-COMMIT_SCHEMA = "sequence bigint, batch_id string, parts array<string>, version_path string, committed_at timestamp"
+COMMIT_SCHEMA = (
+    "sequence bigint, batch_id string, parts array<string>, "
+    "runs array<struct<path: string, level: int>>, committed_at timestamp"
+)
+#: So many runs of one level are compacted into one run of the next.
+FAN_IN = 8
+
+#: From clean rows to one row per group: the group first, then columns that add up.
+Totals = Callable[[DataFrame], DataFrame]
 
 
 def split_chain(rules: Sequence[Rule]) -> tuple[tuple[str, ...], list[Rule]]:
@@ -75,16 +86,44 @@ def committed_parts(spark: SparkSession, store: str, among: Sequence[str] | None
     return {r.p for r in parts.distinct().collect()}
 
 
-def latest_version(spark: SparkSession, store: str) -> str | None:
-    """Folder of the last committed version, or None before the first commit."""
-    row = commits(spark, store).agg(F.max_by("version_path", "sequence").alias("v")).first()
-    return row.v if row is not None else None
+def last_commit(spark: SparkSession, store: str) -> Row | None:
+    """Number and runs of the current commit, or None before the first."""
+    return commits(spark, store).agg(F.max(F.struct("sequence", "runs")).alias("last")).first().last
+
+
+def _merged(spark: SparkSession, runs: Sequence[Row], keys: Sequence[str]) -> DataFrame:
+    rows = spark.read.parquet(*[f"{run.path}/rows" for run in runs])
+    return rows if len(runs) == 1 else dedup_by_key(rows, keys)
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    group, *sums = totals.columns
+    return totals.groupBy(group).agg(*[F.sum(c).alias(c) for c in sums])
+
 
+def current_table(spark: SparkSession, store: str, rules: Sequence[Rule]) -> DataFrame | None:
+    """The rules applied to every row committed so far; None before the first commit."""
+    keys, filters = split_chain(rules)
+    last = last_commit(spark, store)
+    return None if last is None else apply_rules(_merged(spark, last.runs, keys), filters)
+
+
+def current_totals(spark: SparkSession, store: str) -> DataFrame | None:
+    """The totals over the current table, for a store whose batches all keep them."""
+    last = last_commit(spark, store)
+    return None if last is None else _added_up(spark.read.parquet(*[f"{run.path}/totals" for run in last.runs]))
 
-def current_table(spark: SparkSession, store: str, name: str = "clean") -> DataFrame | None:
-    """A table of the last committed version (``clean``, ``survivors`` or a derived one)."""
-    version = latest_version(spark, store)
-    return None if version is None else spark.read.parquet(f"{version}/{name}")
+
+def _changed_totals(before: DataFrame | None, batch: DataFrame, rules: Sequence[Rule], totals: Totals) -> DataFrame:
+    """What ``batch`` adds to the totals, less what the rows it meets had added."""
+    keys, filters = split_chain(rules)
+    if before is None:
+        return totals(apply_rules(batch, filters))
+    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+    met = dedup_by_key(before.alias("old").join(batch.select(*keys).alias("new"), same, "left_semi"), keys)
+    group, *sums = (gone := totals(apply_rules(met, filters))).columns
+    gone = gone.select(group, *[(-F.col(c)).alias(c) for c in sums])
+    return _added_up(totals(apply_rules(dedup_by_key(met.unionByName(batch), keys), filters)).unionByName(gone))
 
 
 def merge_batch(
@@ -94,35 +133,48 @@ def merge_batch(
     rows: DataFrame,
     rules: Sequence[Rule],
     parts: Sequence[str] | None = None,
-    derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    totals: Totals | None = None,
 ) -> bool:
-    """Merge one batch into the store and commit it; False if already committed.
+    """Add one batch to the store and commit it; False if already committed.
 
     ``batch_id`` names the batch and ``parts`` what it covers (default: the id
     itself); a batch whose parts are all committed is skipped. Batches may come
-    in any order. ``derived`` maps extra table names to
-    functions of the clean table, written with the version (for example daily
-    totals). ``rows`` must have the survivors' columns.
+    in any order, all with the same columns. With ``totals`` the store also keeps
+    totals of the clean rows: only the stored rows whose keys the batch repeats are
+    taken out and put back, so a late line or a correction updates its group.
     """
-    keys, filters = split_chain(rules)
+    keys, _ = split_chain(rules)
     parts = list(parts) if parts else [batch_id]
     if set(parts) <= committed_parts(spark, store, parts):
         return False
-    columns = rows.columns
-    previous = current_table(spark, store, "survivors")
-    merged_input = rows if previous is None else previous.select(*columns).unionByName(rows.select(*columns))
-    version = f"{store.rstrip('/')}/versions/{batch_id}-{uuid.uuid4().hex[:12]}"
-    dedup_by_key(merged_input, keys).write.mode("errorifexists").parquet(f"{version}/survivors")
-    survivors = spark.read.parquet(f"{version}/survivors")
-    apply_rules(survivors, filters).write.mode("errorifexists").parquet(f"{version}/clean")
-    clean = spark.read.parquet(f"{version}/clean")
-    for name, fn in (derived or {}).items():
-        fn(clean).write.mode("errorifexists").parquet(f"{version}/{name}")
-    last = commits(spark, store).agg(F.max("sequence")).first()[0] or 0
-    record = spark.createDataFrame([(last + 1, batch_id, parts, version, None)], COMMIT_SCHEMA).withColumn(
-        "committed_at", F.current_timestamp()
-    )
-    record.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
+    last = last_commit(spark, store)
+    runs = list(last.runs) if last else []
+
+    def new_run(level: int, survivors: DataFrame) -> Row:
+        run = Row(path=f"{store.rstrip('/')}/runs/{batch_id}-{uuid.uuid4().hex[:12]}", level=level)
+        survivors.write.parquet(f"{run.path}/rows")
+        return run
+
+    before = spark.read.parquet(*[f"{run.path}/rows" for run in runs]) if runs else None
+    added = new_run(0, dedup_by_key(rows.select(*before.columns) if runs else rows, keys))
+    if totals is not None:
+        batch = spark.read.parquet(f"{added.path}/rows")
+        _changed_totals(before, batch, rules, totals).write.parquet(f"{added.path}/totals")
+    runs.append(added)
+
+    level = 0
+    while len(full := [run for run in runs if run.level == level]) >= FAN_IN:
+        level += 1
+        compacted = new_run(level, _merged(spark, full, keys))
+        if totals is not None:
+            changes = spark.read.parquet(*[f"{run.path}/totals" for run in full])
+            _added_up(changes).write.parquet(f"{compacted.path}/totals")
+        runs = [run for run in runs if run not in full] + [compacted]
+
+    record = (last.sequence + 1 if last else 1, batch_id, parts, [(run.path, run.level) for run in runs], None)
+    spark.createDataFrame([record], COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp()).coalesce(
+        1
+    ).write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
     return True
 
 
@@ -133,7 +185,7 @@ def load_partitioned_batches(
     store: str,
     rules: Sequence[Rule],
     parts_per_commit: int = 1,
-    derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    totals: Totals | None = None,
     stop_after: int | None = None,
 ) -> int:
     """Load a landing table batch by batch in ascending order of ``part_column``.
@@ -154,6 +206,6 @@ def load_partitioned_batches(
             break
         group = pending[i : i + parts_per_commit]
         rows = landing.where(F.col(part_column).cast("string").isin(group)).drop(part_column)
-        if merge_batch(spark, store, group[-1], rows, rules, parts=group, derived=derived):
+        if merge_batch(spark, store, group[-1], rows, rules, parts=group, totals=totals):
             made += 1
     return made
