@@ -24,7 +24,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.amounts import line_amount_columns
@@ -468,18 +468,25 @@ def return_risk_model(
 # -------------------------------------------------------- payment failure
 
 
-PAYMENT_CATEGORICAL = ("payment_method", "card_type", "segment")
-PAYMENT_NUMERIC = ("log_order_value", "units", "lines", "pay_hour", "pay_weekday")
+PAYMENT_CATEGORICAL = ("payment_method", "card_type", "segment", "previous_status")
+PAYMENT_NUMERIC = ("log_order_value", "units", "lines", "pay_hour", "pay_weekday", "earlier_payments")
 
 
 def payment_rows(clean_payments: DataFrame, clean_lines: DataFrame, clean_customers: DataFrame) -> DataFrame:
     """One row per clean payment with its order's features and a ``failed``
     label: 1 for Failed, 0 for Completed, NULL while Pending or unknown. The
-    hour and weekday come from the payment time (-1 when it has none)."""
+    hour and weekday come from the payment time (-1 when it has none).
+
+    ``earlier_payments`` counts the payments made before this one for the same order,
+    and ``previous_status`` is the status of the last of them (``none`` for a first
+    payment). Later payments are never looked at, as they are unknown when the
+    payment is made. Payments without an order stand alone."""
     orders = with_segment(order_summary(clean_lines), clean_customers)
     status = _status("payment_status")
     paid_at = F.try_to_timestamp(F.col("payment_date"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     day = leading_date("payment_date")
+    alone = F.when(F.col("order_id").isNull(), F.col("payment_id"))
+    in_order = Window.partitionBy("order_id", alone).orderBy(paid_at.asc_nulls_last(), "payment_id")
     pays = clean_payments.select(
         "payment_id",
         "order_id",
@@ -487,6 +494,10 @@ def payment_rows(clean_payments: DataFrame, clean_lines: DataFrame, clean_custom
         F.coalesce(F.trim("card_type"), F.lit("none")).alias("card_type"),
         F.coalesce(F.hour(paid_at), F.lit(-1)).cast("double").alias("pay_hour"),
         F.coalesce(F.dayofweek(day), F.lit(-1)).cast("double").alias("pay_weekday"),
+        (F.row_number().over(in_order) - 1).cast("double").alias("earlier_payments"),
+        F.when(F.row_number().over(in_order) == 1, "none")
+        .otherwise(F.coalesce(F.lag(status).over(in_order), F.lit("unknown")))
+        .alias("previous_status"),
         F.when(status == "failed", 1.0).when(status == "completed", 0.0).alias("failed"),
     )
     joined = pays.join(orders, "order_id", "left")
@@ -502,6 +513,8 @@ def payment_rows(clean_payments: DataFrame, clean_lines: DataFrame, clean_custom
         F.coalesce("lines", F.lit(0)).cast("double").alias("lines"),
         "pay_hour",
         "pay_weekday",
+        "earlier_payments",
+        "previous_status",
         "failed",
     )
 

@@ -160,6 +160,9 @@ def test_status_labels_ignore_case_and_spaces(spark):
     assert rows["Y1"].card_type == "none" and rows["Y1"].pay_hour == 13.0
     assert rows["Y2"].pay_hour == -1.0 and rows["Y2"].pay_weekday == 2.0
     assert rows["Y3"].segment == "unknown" and rows["Y3"].order_value == pytest.approx(3.0)
+    assert {k: (r.earlier_payments, r.previous_status) for k, r in rows.items()} == {
+        "Y1": (0.0, "none"), "Y2": (1.0, "failed"), "Y3": (0.0, "none")
+    }
 
 
 # ------------------------------------------------------------ real tables
@@ -251,6 +254,18 @@ def test_classifier_is_no_worse_than_the_base_rate_on_held_out_rows(spark, mid_d
     assert _log_loss(pairs, lambda p: p) <= _log_loss(pairs, lambda p: train_rate) * 1.01
 
 
+def test_repeated_payments_are_told_apart_on_held_out_orders(spark, data_root):
+    """Whether a repeated payment fails depends on how the one before it ended."""
+    clean = jobs.clean_tables(spark, f"{data_root}/sf0.1")
+    rows = models.payment_rows(clean["payments"], clean["orders"], clean["customers"]).where("failed IS NOT NULL").cache()
+    model = models.fit_payment_failure(rows.where(~models.holdout("order_id")))
+    repeated = rows.where(models.holdout("order_id") & (F.col("earlier_payments") > 0))
+    pairs = [(r.p, r.failed) for r in model.transform(repeated).select(models.positive_probability().alias("p"), "failed").collect()]
+    rate = sum(y for _, y in pairs) / len(pairs)
+    assert len(pairs) > 50
+    assert _log_loss(pairs, lambda p: p) < 0.9 * _log_loss(pairs, lambda p: rate)
+
+
 def test_return_and_payment_models_score_every_row_once(spark, small_dir):
     clean = jobs.clean_tables(spark, small_dir)
     ships = jobs.run_return_risk_model(spark, small_dir).collect()
