@@ -8,10 +8,11 @@ task rather than as all of its rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,7 @@ from ordermart.functions.amounts import line_amount_columns
 from ordermart.functions.dates import leading_date, utc_day
 from ordermart.operators.numbering import with_global_position
 from ordermart.schemas import SOURCE_KEYS, SOURCE_ORDER, WAREHOUSE_TABLES
+from ordermart.session import checkpoint_root
 
 
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -351,21 +353,51 @@ def heavy_hitter_products(fact: DataFrame, min_share: float = 0.01, buckets: int
     )
 
 
-def order_value_quantiles(fact: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
-    """For each quantile q, the order value at rank ceil(q * n) in ascending order.
+def order_value_quantiles(
+    fact: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), max_error: float = 0.001, bins: int = 1024
+) -> DataFrame:
+    """For each quantile q, an order value close to rank q * n in ascending order.
 
-    Order values are per-order sums of net (orders with no net left out). Ranks
-    are exact positions from range partitioning, so the share of values at or
-    below the answer is at least q and the result is the same on every run.
+    Order values are per-order sums of net (orders with no net left out). They are
+    counted in a fixed number of equal bins, and only the bin that holds the wanted
+    rank is divided again, until it holds at most ``max_error`` of all values or one
+    value alone; its largest value is the answer. Nothing is sorted, at most ``bins``
+    counts reach the driver at a time, and every run gives the same answer. Values
+    beyond 8e307, infinity and NaN share the outermost bin. No values: no rows.
     """
-    values = fact.groupBy("order_id").agg(F.sum("net_amount").alias("order_value")).where(
-        F.col("order_value").isNotNull()
+    checkpoint_root(fact.sparkSession)
+    largest = F.lit(8e307)
+    per_order = fact.groupBy("order_id").agg(F.sum("net_amount").alias("order_value"))
+    values = (
+        per_order.where(F.col("order_value").isNotNull())
+        .select("order_value", F.greatest(F.least("order_value", largest), -largest).alias("_at"))
+        .checkpoint()
     )
-    positioned = with_global_position(values, [F.col("order_value").asc(), F.col("order_id").asc()], "_pos")
-    n = positioned.agg(F.count(F.lit(1))).scalar()
-    qs = fact.sparkSession.createDataFrame([(float(q),) for q in quantiles], "quantile double")
-    ranks = qs.select("quantile", F.greatest(F.ceil(F.col("quantile") * n).cast("long") - 1, F.lit(0)).alias("_pos"))
-    return positioned.join(F.broadcast(ranks), "_pos").select("quantile", F.col("order_value").cast("double"))
+
+    def counted(low: float, high: float) -> list[Row]:
+        width = high / bins - low / bins
+        place = F.least(F.floor((F.col("_at") - low) / width), F.lit(bins - 1)) if width > 0 else F.lit(0)
+        within = values.where(F.col("_at").between(low, high)).groupBy(place.alias("_bin"))
+        return within.agg(
+            F.count(F.lit(1)).alias("n"), F.min("_at").alias("low"), F.max("_at").alias("high"), F.max("order_value").alias("value")
+        ).orderBy("_bin").collect()
+
+    ends = values.agg(F.count(F.lit(1)).alias("n"), F.min("_at").alias("low"), F.max("_at").alias("high")).first()
+    whole = counted(ends.low, ends.high) if ends.n else []
+
+    def value_at(rank: int) -> float:
+        found = whole
+        while True:
+            for part in found:
+                if rank <= part.n:
+                    break
+                rank -= part.n
+            if part.n <= max_error * ends.n or part.low == part.high:
+                return part.value
+            found = counted(part.low, part.high)
+
+    answers = [(float(q), value_at(max(1, math.ceil(q * ends.n)))) for q in quantiles] if whole else []
+    return fact.sparkSession.createDataFrame(answers, "quantile double, order_value double")
 
 
 # ------------------------------------------------------------------ privacy

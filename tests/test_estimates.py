@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from ordermart import jobs
@@ -54,6 +56,22 @@ def test_order_value_quantiles_are_repeatable(star):
     assert sorted(a) == sorted(b)
 
 
+@pytest.mark.parametrize("n", [1, 7, 5000])
+def test_order_value_quantiles_of_skewed_values(spark, n):
+    """Values over many magnitudes, half of them equal, one infinite and one NaN."""
+    values = [1.0 if i % 2 else 1.01**i * (-1) ** (i // 2) for i in range(n)] + [float("inf"), float("nan")] * (n > 10)
+    fact = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)] + [("none", None)], "order_id string, net_amount double")
+    ranked = sorted(values, key=lambda v: (math.isnan(v), v))
+    for r in reports.order_value_quantiles(fact, (0.1, 0.5, 0.99)).collect():
+        below = sum(v < r.order_value for v in ranked) / len(ranked)
+        upto = sum(v <= r.order_value for v in ranked) / len(ranked)
+        assert r.order_value in values and below - 0.001 <= r.quantile <= upto
+
+
+def test_order_value_quantiles_without_orders(spark):
+    assert reports.order_value_quantiles(spark.createDataFrame([], "order_id string, net_amount double")).count() == 0
+
+
 def test_heavy_hitters_meet_share_bounds(star, small_dir):
     got = {r.product_key: r.est_quantity for r in reports.heavy_hitter_products(star["fact_orders"]).collect()}
     con = duck_connection(small_dir)
