@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import dimensions as dims
 from ordermart.operators.fact import fact_orders, fact_orders_first_match
-from ordermart.plans.defaults import DEFAULT_AS_OF
 from ordermart.schemas import WAREHOUSE_TABLES
 
 
 def build_star(
     clean: Mapping[str, DataFrame],
-    as_of: _dt.date | str | None = DEFAULT_AS_OF,
+    as_of: _dt.date | str | None = None,
     first_match: bool = False,
     only: Collection[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Five dimensions and the fact from the five cleaned sources.
+    """Five dimensions and the fact from the five cleaned sources. Tenure is counted
+    up to ``as_of``, today by default.
 
     ``only`` names the dimensions to build when the others and the fact are not
     needed; nothing is read or numbered for tables left out.

@@ -7,34 +7,46 @@ A job description is a plain mapping::
         "rules": {source: [{"name": ..., "params": {...}}, ...]},   # optional
         "masking": [{"table": ..., "fields": [...]}],                # optional
         "output": {"warehouse_path": ..., "kpi_path": ..., "format": "parquet"},
-        "as_of": "2025-01-01",                                       # optional
+        "as_of": "2025-01-01",                                       # default: today
     }
 
 The job reads each source in its format with its declared schema, cleans it,
 builds the star schema, masks it, overwrites the six warehouse tables, reads
 them back, computes the KPIs from what was written (so KPI output always
 derives from the warehouse of the same run) and overwrites the sixteen KPI
-tables. Every output folder is overwritten on each run, so a rerun after a
-stop rewrites every table.
+tables.
+
+Both output paths hold two sets of tables, in the folders ``a`` and ``b``. A run
+overwrites the set that readers do not use and, once all its tables are complete,
+records where they are; ``finished_tables`` reads that record. So readers always
+find the tables of one whole run. A run that is stopped midway leaves the previous
+one in place, and the next run overwrites every table that it had begun.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import kpis as kpi_ops
 from ordermart.operators.masking import mask_tables
 from ordermart.plans.cleaning import clean_sources
-from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
+from ordermart.plans.defaults import DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
 from ordermart.plans.star import build_star
 from ordermart.schemas import SOURCE_ORDER, SOURCES, WAREHOUSE_TABLES
 from ordermart.sources.files import Reader, read_back, reader_for, write_table
 
 
+#: Tables written at the same time, so that small ones do not wait for each other.
+WRITERS = 8
+RUN_SCHEMA = "run bigint, tables map<string, string>, finished_at timestamp"
+
+
 def _ordered(names, first=SOURCE_ORDER) -> list[str]:
     return [n for n in first if n in names] + sorted(n for n in names if n not in first)
 
@@ -102,13 +114,14 @@ def ingest_manifest(tables: Mapping[str, DataFrame], formats: Mapping[str, str])
 def write_tables(tables: Mapping[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Overwrite ``folder/<name>`` with each table; return the tables read back
     from those folders with the schemas they were written with."""
-    spark = next(iter(tables.values())).sparkSession
-    back = {}
-    for name, df in tables.items():
+
+    def write(name: str) -> DataFrame:
         path = f"{folder.rstrip('/')}/{name}"
-        write_table(df, path, fmt)
-        back[name] = read_back(spark, path, fmt, df.schema)
-    return back
+        write_table(tables[name], path, fmt)
+        return read_back(tables[name].sparkSession, path, fmt, tables[name].schema)
+
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        return dict(zip(tables, pool.map(write, tables)))
 
 
 def table_manifest(tables: Mapping[str, DataFrame], name_col: str, with_columns: bool) -> DataFrame:
@@ -135,6 +148,21 @@ def write_kpis(kpis: Mapping[str, DataFrame], kpi_path: str, fmt: str = "parquet
 # ---------------------------------------------------------------------- job
 
 
+def _runs(spark: SparkSession, output: Mapping[str, str]) -> DataFrame:
+    try:
+        return spark.read.schema(RUN_SCHEMA).parquet(f"{output['warehouse_path'].rstrip('/')}/_runs")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], RUN_SCHEMA)
+
+
+def finished_tables(spark: SparkSession, output: Mapping[str, str]) -> dict[str, str]:
+    """The folder of each table of the last finished run, by table name; empty before
+    the first. ``output`` is that section of the job description."""
+    return _runs(spark, output).agg(F.max_by("tables", "run")).first()[0] or {}
+
+
 def run_warehouse_job(
     spark: SparkSession,
     job: Mapping,
@@ -143,18 +171,22 @@ def run_warehouse_job(
 ) -> DataFrame:
     """Run the whole job; one row per written table: table_name, kind
     (``warehouse`` or ``kpi``) and row count of the table as read back."""
-    as_of = job.get("as_of", DEFAULT_AS_OF)
-    if isinstance(as_of, str):
-        as_of = _dt.date.fromisoformat(as_of)
+    as_of = job.get("as_of") or _dt.date.today()
     output = job["output"]
     fmt = output.get("format", "parquet")
+    run = (_runs(spark, output).agg(F.max("run")).first()[0] or 0) + 1
+    warehouse_path, kpi_path = (f"{output[p].rstrip('/')}/{'ab'[run % 2]}" for p in ("warehouse_path", "kpi_path"))
 
     raw = ingest_sources(spark, job["sources"], readers)
     clean = clean_sources(raw, job.get("rules", DEFAULT_RULES))
     star = build_star(clean, as_of)
     masked, _ = mask_tables(star, job.get("masking", DEFAULT_MASKING))
-    warehouse = write_warehouse(masked, output["warehouse_path"], fmt)
-    kpis = write_kpis(kpi_ops.kpi_suite(warehouse, kpi_families), output["kpi_path"], fmt)
+    warehouse = write_warehouse(masked, warehouse_path, fmt)
+    kpis = write_kpis(kpi_ops.kpi_suite(warehouse, kpi_families), kpi_path, fmt)
+
+    folders = {n: f"{warehouse_path}/{n}" for n in warehouse} | {n: f"{kpi_path}/{n}" for n in kpis}
+    record = spark.createDataFrame([(run, folders, _dt.datetime.now())], RUN_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{output['warehouse_path'].rstrip('/')}/_runs")
 
     wh = table_manifest(warehouse, "table_name", False).withColumn("kind", F.lit("warehouse"))
     kp = table_manifest(kpis, "table_name", False).withColumn("kind", F.lit("kpi"))

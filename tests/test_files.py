@@ -79,3 +79,41 @@ def test_malformed_json_line_is_reported(spark, tmp_path):
 def test_unknown_format_is_rejected(spark):
     with pytest.raises(ValueError, match="avro"):
         wj.ingest_sources(spark, {"orders": {"path": "/nowhere", "format": "avro"}})
+
+
+def test_a_stopped_job_leaves_the_previous_run_whole(spark, small_dir, tmp_path, monkeypatch):
+    raw = jobs.raw_sources(spark, small_dir)
+    output = {"warehouse_path": str(tmp_path / "tables"), "kpi_path": str(tmp_path / "kpis")}
+    job = {"sources": wj.export_sources(raw, str(tmp_path / "first")), "output": output, "as_of": "2025-01-01"}
+    assert wj.finished_tables(spark, output) == {}
+    wj.run_warehouse_job(spark, job)
+    first = wj.finished_tables(spark, output)
+    sizes = {name: spark.read.parquet(path).count() for name, path in first.items()}
+    assert len(first) == 22
+
+    # what lies on disk is masked
+    customers = spark.read.parquet(first["dim_customer"])
+    assert customers.join(raw["customers"].select("email"), "email").count() == 0
+    assert [r.address for r in customers.select("address").distinct().collect() if r.address] == ["[REDACTED]"]
+    cards = spark.read.parquet(first["dim_payment"])
+    assert cards.join(raw["payments"].select("card_number"), "card_number").count() == 0
+
+    # the second run sees half of the orders and stops before its KPIs
+    halved = {**raw, "orders": raw["orders"].where("hash(order_id) % 2 = 0")}
+    job = {**job, "sources": wj.export_sources(halved, str(tmp_path / "second"))}
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wj, "write_kpis", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            wj.run_warehouse_job(spark, job)
+    assert wj.finished_tables(spark, output) == first
+    assert {name: spark.read.parquet(path).count() for name, path in first.items()} == sizes
+
+    manifest = {r.table_name: r.row_count for r in wj.run_warehouse_job(spark, job).collect()}
+    second = wj.finished_tables(spark, output)
+    assert set(second) == set(first) and not set(second.values()) & set(first.values())
+    assert {name: spark.read.parquet(path).count() for name, path in second.items()} == manifest
+    assert manifest["fact_orders"] < sizes["fact_orders"]
