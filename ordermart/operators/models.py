@@ -16,6 +16,7 @@ dirty spellings of one id (lower case, a leading space) count as one buyer.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.amounts import line_amount_columns
 from ordermart.functions.dates import leading_date
 
+log = logging.getLogger(__name__)
+
 CHURN_HORIZON_DAYS = 90
 CHURN_TRAINING_WINDOWS = 4
 CLUSTER_COUNT = 4
@@ -54,6 +57,11 @@ def holdout(key: str | Column, percent: int = HOLDOUT_PERCENT) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(100)) < F.lit(percent)
 
 
+def _warn_unsettled(name: str, passes: int, limit: int) -> None:
+    if passes >= limit:
+        log.warning("%s had not settled after %d passes", name, passes)
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     from ordermart.session import checkpoint_root
 
@@ -160,10 +168,11 @@ def cluster_inputs(rfm: DataFrame) -> DataFrame:
 
 
 def fit_clusters(
-    rfm: DataFrame, k: int = CLUSTER_COUNT, seed: int = SEED, max_iter: int = 100, tol: float = 1e-6
+    rfm: DataFrame, k: int = CLUSTER_COUNT, seed: int = SEED, max_iter: int = 1000, tol: float = 1e-6
 ) -> tuple[PipelineModel, list[int]]:
     """Fit k-means on standardised recency, log frequency and log spend, run
-    until no centre moves more than ``tol`` (or ``max_iter`` passes).
+    until no centre moves more than ``tol``. If ``max_iter`` passes do not get there,
+    a warning says so.
 
     Returns the fitted pipeline and the relabelling that numbers clusters by
     ascending centre spend, so cluster 0 holds the lowest spenders on every run.
@@ -182,6 +191,7 @@ def fit_clusters(
         initMode="k-means||",
     )
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(cluster_inputs(rfm))
+    _warn_unsettled("customer clusters", model.stages[-1].summary.numIter, max_iter)
     centres = model.stages[-1].clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda i: (float(centres[i][2]), float(centres[i][1]), i))
     relabel = [0] * len(centres)
@@ -296,6 +306,10 @@ def churn_inputs(rows: DataFrame) -> DataFrame:
     )
 
 
+#: Passes after which a regression stops, settled or not.
+MAX_PASSES = 1000
+
+
 def _classifier(categorical: Sequence[str], numeric: Sequence[str], label: str) -> Pipeline:
     """One-hot categoricals (unseen values get their own slot) and numeric
     columns into a regularised logistic regression."""
@@ -315,13 +329,20 @@ def _classifier(categorical: Sequence[str], numeric: Sequence[str], label: str)
             predictionCol="_prediction",
             regParam=0.01,
             elasticNetParam=0.0,
-            maxIter=100,
+            maxIter=MAX_PASSES,
             tol=1e-6,
         )
     )
     return Pipeline(stages=stages)
 
 
+def _fitted(classifier: Pipeline, training: DataFrame) -> PipelineModel:
+    model = classifier.fit(training)
+    regression = model.stages[-1]
+    _warn_unsettled(f"the regression of {regression.getLabelCol()}", regression.summary.totalIterations, MAX_PASSES)
+    return model
+
+
 def positive_probability() -> Column:
     """The fitted probability of the positive label."""
     return vector_to_array("_probability")[1]
@@ -329,7 +350,7 @@ def positive_probability() -> Column:
 
 def fit_churn(training: DataFrame) -> PipelineModel:
     """Logistic regression of ``churned`` on the churn features and segment."""
-    return _classifier(["segment"], CHURN_NUMERIC, "churned").fit(churn_inputs(training))
+    return _fitted(_classifier(["segment"], CHURN_NUMERIC, "churned"), churn_inputs(training))
 
 
 def score_churn(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -443,7 +464,7 @@ def return_rows(
 
 
 def fit_return_risk(training: DataFrame) -> PipelineModel:
-    return _classifier(RETURN_CATEGORICAL, RETURN_NUMERIC, "returned").fit(training)
+    return _fitted(_classifier(RETURN_CATEGORICAL, RETURN_NUMERIC, "returned"), training)
 
 
 def return_risk_model(
@@ -520,7 +541,7 @@ def payment_rows(clean_payments: DataFrame, clean_lines: DataFrame, clean_custom
 
 
 def fit_payment_failure(training: DataFrame) -> PipelineModel:
-    return _classifier(PAYMENT_CATEGORICAL, PAYMENT_NUMERIC, "failed").fit(training)
+    return _fitted(_classifier(PAYMENT_CATEGORICAL, PAYMENT_NUMERIC, "failed"), training)
 
 
 def payment_failure_model(clean_payments: DataFrame, clean_lines: DataFrame, clean_customers: DataFrame) -> DataFrame:
