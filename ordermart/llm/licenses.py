@@ -1,10 +1,10 @@
 """Recognition of software and content licences in texts.
 
-Every sentence is brought to a plain form and looked up among the sentences of known
-licences. What is left of a text is a short sequence of sentence identifiers, and a
-licence is found where the identifiers of its rule follow each other in order. Rules
-are tried in turn, and a match uses up its sentences, so a longer licence is not also
-reported as the shorter one it contains.
+Texts are brought to a plain form and searched for the sentences of known licences.
+What is left of a text is a short sequence of sentence identifiers, and a licence is
+found where the identifiers of its rule follow each other in order. Rules are tried in
+turn, and a match uses up its sentences, so a longer licence is not also reported as the
+shorter one it contains.
 """
 
 from __future__ import annotations
@@ -66,15 +66,19 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def sentences(text: Column) -> Column:
-    """Normalised sentences, and behind them the normalised lines.
+def known_sentences(text: Column, names: Mapping[str, str]) -> Column:
+    """Names of the known sentences in a text, in order; ``names`` has them by normalised sentence.
 
-    A sentence ends at an empty line or at a full stop, colon or other end mark that a
-    blank follows; it may be wrapped over several lines. Notices that stand on a line of
-    their own, without an end mark before or behind them, are found among the lines.
+    A sentence begins and ends at a line break, or at a full stop, colon or other end mark
+    that a blank follows. What stands between its words does not count: it may be wrapped
+    over several lines, hold end marks itself, or stand behind comment marks.
     """
-    wrapped = F.split(text, r"(?<=[.:!?;])\s+|\n\s*\n")
-    return F.transform(F.concat(wrapped, F.split(text, "\n")), normalised)
+    marked = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), r"(?<=[.:!?;])\s+", "\n")
+    marked = F.regexp_replace(marked, r"[^\p{L}\p{N}\n]+", " ")
+    longest_first = "|".join(s.replace(" ", r"[ \n]+") for s in sorted(names, key=len, reverse=True))
+    table = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    found = F.regexp_extract_all(marked, F.lit(rf"\n ?({longest_first})(?= ?\n)"), F.lit(1))
+    return F.transform(found, lambda s: F.try_element_at(table, normalised(s)))
 
 
 def find_licenses(docs: DataFrame, known: Mapping[str, str] = SENTENCES, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
@@ -87,10 +91,8 @@ def find_licenses(docs: DataFrame, known: Mapping[str, str] = SENTENCES, rules:
     """
     spark = docs.sparkSession
     forms = spark.range(1).select(*[normalised(F.lit(s)).alias(name) for name, s in known.items()]).first()
-    table = F.create_map(*[F.lit(x) for name in known for x in (forms[name], name)])
     patterns = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("(?<= )" + r"(?= |\b).*? ".join(ids) + "(?= )").alias("pattern")) for name, ids in rules])
-    found = F.filter(F.transform(sentences(F.coalesce("text", F.lit(""))), lambda s: F.try_element_at(table, s)), lambda x: x.isNotNull())
-    found = F.array_distinct(found)
+    found = F.array_distinct(known_sentences(F.coalesce("text", F.lit("")), {forms[name]: name for name in known}))
 
     def apply(state: Column, rule: Column) -> Column:
         matches = F.rlike(state["left"], rule["pattern"])

@@ -73,6 +73,40 @@ def test_licences_are_found_by_the_order_of_their_sentences(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+GPL3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+MPL2 = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+def _licences(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string").coalesce(1)
+    return [r.licenses for r in licenses.find_licenses(docs).collect()]
+
+
+def test_standard_notices_are_found_as_they_are_wrapped(spark):
+    found = _licences(spark, [APACHE, GPL2, GPL3, MPL2, f"Some words. {GPL3} More words.", APACHE.replace("\n", "\r\n")])
+    assert found == [["Apache-2.0"], ["GPL-2.0-or-later"], ["GPL-3.0-or-later"], ["MPL-2.0"], ["GPL-3.0-or-later"], ["Apache-2.0"]]
+
+
 def test_targets_pass_on_what_a_source_cannot_give():
     assert mixing.targets({"b": 100, "a": 100, None: 100}) == {"a": 50, "b": 100, None: 150}
     shared = mixing.targets({"a": 1000, "b": 10, "c": 100, "d": 0})
