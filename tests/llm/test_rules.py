@@ -107,6 +107,13 @@ def test_standard_notices_are_found_as_they_are_wrapped(spark):
     assert found == [["Apache-2.0"], ["GPL-2.0-or-later"], ["GPL-3.0-or-later"], ["MPL-2.0"], ["GPL-3.0-or-later"], ["Apache-2.0"]]
 
 
+def test_licences_are_found_inside_comment_blocks(spark):
+    mit = f"Copyright (c) 2020 Some Author\n\n{licenses.SENTENCES['mit_grant']}:\n\n{licenses.SENTENCES['mit_condition']}.".replace(" copies", "\ncopies")
+    marked = lambda text, mark: "\n".join(mark + line for line in text.split("\n"))
+    found = _licences(spark, [mit, marked(mit, "# "), marked(mit, "#"), f"/*\n{marked(mit, ' * ')}\n */\nint x;", marked(APACHE, "// ")])
+    assert found == [["MIT"]] * 4 + [["Apache-2.0"]]
+
+
 def test_targets_pass_on_what_a_source_cannot_give():
     assert mixing.targets({"b": 100, "a": 100, None: 100}) == {"a": 50, "b": 100, None: 150}
     shared = mixing.targets({"a": 1000, "b": 10, "c": 100, "d": 0})
