@@ -81,27 +81,44 @@ def known_sentences(text: Column, names: Mapping[str, str]) -> Column:
     return F.transform(found, lambda s: F.try_element_at(table, normalised(s)))
 
 
+def _pattern(marks: Sequence[str]) -> str:
+    """The sentences of a rule, each written as one mark, in order.
+
+    Other sentences may stand between them, but not the first one again: there the next
+    licence begins. What stands between is captured, for it may belong to other licences.
+    """
+    return marks[0] + "".join(f"([^{marks[0]}{m}]*+){m}" for m in marks[1:])
+
+
 def find_licenses(docs: DataFrame, known: Mapping[str, str] = SENTENCES, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
     """Licences of each document.
 
     ``docs`` needs the columns doc_id and text. Returns doc_id, the licence sentences in
-    order (sentence_ids) and the licences in the order of their rules (licenses), each
-    named once; a sentence counts where it stands first. Other sentences may stand between those of a rule. NULL and empty texts
-    have none. Repeated rows are all returned.
+    order, as often as they occur (sentence_ids), and the licences in the order of their
+    rules (licenses), each named once. Other sentences may stand between those of a rule.
+    NULL and empty texts have none. Repeated rows are all returned.
     """
     spark = docs.sparkSession
     forms = spark.range(1).select(*[normalised(F.lit(s)).alias(name) for name, s in known.items()]).first()
-    patterns = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("(?<= )" + r"(?= |\b).*? ".join(ids) + "(?= )").alias("pattern")) for name, ids in rules])
-    found = F.array_distinct(known_sentences(F.coalesce("text", F.lit("")), {forms[name]: name for name in known}))
+    marks = {name: chr(0xF0000 + i) for i, name in enumerate(known)}  # characters for private use
+    table = F.create_map(*[F.lit(x) for pair in marks.items() for x in pair])
+    patterns = F.array(
+        *[
+            F.struct(F.lit(name).alias("name"), F.lit(_pattern([marks[x] for x in ids])).alias("pattern"), F.lit("".join(f"${k}" for k in range(1, len(ids)))).alias("between"))
+            for name, ids in rules
+            if marks.keys() >= set(ids)
+        ]
+    )
+    found = known_sentences(F.coalesce("text", F.lit("")), {forms[name]: name for name in known})
 
     def apply(state: Column, rule: Column) -> Column:
         matches = F.rlike(state["left"], rule["pattern"])
         return F.when(
-            matches, F.struct(F.regexp_replace(state["left"], rule["pattern"], "").alias("left"), F.array_append(state["names"], rule["name"]).alias("names"))
+            matches, F.struct(F.regexp_replace(state["left"], rule["pattern"], rule["between"]).alias("left"), F.array_append(state["names"], rule["name"]).alias("names"))
         ).otherwise(state)
 
     def named(ids: Column) -> Column:
-        start = F.struct(F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("names"))
+        start = F.struct(F.array_join(F.transform(ids, lambda x: F.try_element_at(table, x)), "").alias("left"), F.array().cast("array<string>").alias("names"))
         licences = F.when(F.size(ids) > 0, F.array_distinct(F.aggregate(patterns, start, apply)["names"])).otherwise(F.array().cast("array<string>"))
         return F.struct(ids.alias("sentence_ids"), licences.alias("licenses"))
 

@@ -114,6 +114,18 @@ def test_licences_are_found_inside_comment_blocks(spark):
     assert found == [["MIT"]] * 4 + [["Apache-2.0"]]
 
 
+def test_every_licence_of_a_collection_is_found(spark):
+    text = lambda *names: ".\n".join(licenses.SENTENCES[x] for x in names) + ".\n\n"
+    bsd2, mit = text("bsd_grant", "bsd_source", "bsd_binary"), text("mit_grant", "mit_condition")
+    bsd3 = bsd2 + text("bsd_names")
+    between = text("bsd_grant", "bsd_source") + mit + text("bsd_binary")
+    docs = spark.createDataFrame([*enumerate([bsd2 + bsd3, bsd3 + bsd2, bsd2 + mit + bsd3 + mit, between, bsd2 * 3000 + bsd3])], "doc_id int, text string").coalesce(1)
+    found = licenses.find_licenses(docs).collect()
+    both = ["BSD-3-Clause", "BSD-2-Clause"]
+    assert [r.licenses for r in found] == [both, both, [*both, "MIT"], ["BSD-2-Clause", "MIT"], both]
+    assert found[0].sentence_ids == ["bsd_grant", "bsd_source", "bsd_binary"] * 2 + ["bsd_names"]
+
+
 def test_targets_pass_on_what_a_source_cannot_give():
     assert mixing.targets({"b": 100, "a": 100, None: 100}) == {"a": 50, "b": 100, None: 150}
     shared = mixing.targets({"a": 1000, "b": 10, "c": 100, "d": 0})
