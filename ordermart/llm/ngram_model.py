@@ -8,8 +8,8 @@ are frequent.
 
 The finished model is a handful of sorted arrays in files of a shared folder, which
 every worker maps into memory. A worker thus holds only the pages that its texts
-touch, and all workers of a machine share them. Pairs seen once are counted but not
-stored: their discount is their whole count, which the shorter context gets back.
+touch, and all workers of a machine share them. Most pairs are seen only once; they
+all have the same weight, so only their keys are stored.
 """
 
 from __future__ import annotations
@@ -46,13 +46,15 @@ class NgramModel:
 
     Files: ``words`` and ``word_counts``, ``lower`` (probability of each word without
     context), ``context`` and ``backoff`` (count and left-over share of each word as
-    a context; the start of a text comes last), ``pairs`` and ``pair_weights``.
+    a context; the start of a text comes last), ``pairs`` and ``pair_weights`` (pairs seen
+    twice or more), and ``singles`` (pairs seen once).
     """
 
     folder: str
     tokens: int
     words: int
     unseen: float = 1.0  # probability of a word that is not in the vocabulary, without context
+    single: float = 0.0  # weight of a pair seen once: its count less the discount
 
 
 def shared_folder(path: str) -> str:
@@ -75,6 +77,20 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def _planes(steps: np.ndarray) -> bytes:
+    """Steps from key to key, with the bytes of equal rank together: the upper ones are zero and compress well."""
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _keys(planes: bytes) -> np.ndarray:
+    """The sorted keys whose steps ``_planes`` has packed."""
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    return np.diff(keys, prepend=np.uint64(0))
+
+
 def _counted(docs: DataFrame, keys: Callable[[pa.Array], np.ndarray], ranges: int) -> DataFrame:
     """Sorted keys of the texts with their counts, packed by range, as each task finds them."""
     edges = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - (ranges.bit_length() - 1)) if ranges > 1 else np.zeros(0, np.uint64)
@@ -83,9 +99,10 @@ def _counted(docs: DataFrame, keys: Callable[[pa.Array], np.ndarray], ranges: in
         found, counts = np.unique(np.concatenate(held), return_counts=True)
         bounds = np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
         used = np.flatnonzero(np.diff(bounds))
-        counts = counts.astype(np.uint32)
-        cut = lambda x: pa.array([x[bounds[i] : bounds[i + 1]].tobytes() for i in used], pa.binary())
-        return pa.record_batch([pa.array(used, pa.int32()), cut(found), cut(counts)], ["part", "keys", "counts"])
+        steps, counts = _steps(found), counts.astype(np.uint32)
+        steps[bounds[used]] = found[bounds[used]]  # each range stands for itself
+        cut = lambda x, pack: pa.array([pack(x[bounds[i] : bounds[i + 1]]) for i in used], pa.binary())
+        return pa.record_batch([pa.array(used, pa.int32()), cut(steps, _planes), cut(counts, np.ndarray.tobytes)], ["part", "keys", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -101,8 +118,10 @@ def _counted(docs: DataFrame, keys: Callable[[pa.Array], np.ndarray], ranges: in
     return docs.select("text").mapInArrow(count, "part int, keys binary, counts binary")
 
 
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]] or [np.zeros(0, kind)])
+def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of all packs of a range."""
+    keys = np.concatenate([_keys(x.as_py()) for x in table["keys"]])
+    return keys, np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]).astype(np.int64)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +133,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _merged_words(table: pa.Table) -> pa.Table:
-    words, counts = _summed(_joined(table, "keys", np.uint64), _joined(table, "counts", np.uint32).astype(np.int64))
+    words, counts = _summed(*_joined(table))
     row = [table["part"][0].as_py(), len(words), int(counts.sum()), words.tobytes(), counts.tobytes()]
     return pa.table([[x] for x in row], schema=pa.schema([("part", pa.int32()), ("n", pa.int64()), ("total", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
@@ -189,8 +208,8 @@ def _discounts(seen: np.ndarray) -> np.ndarray:
 
 
 def _merged_pairs(table: pa.Table) -> pa.Table:
-    """Of one range of pairs: those seen twice or more, and what all of them say of their words."""
-    keys, counts = _summed(_joined(table, "keys", np.uint64), _joined(table, "counts", np.uint32).astype(np.int64))
+    """Of one range of pairs: those seen once, those seen more often, and what all of them say of their words."""
+    keys, counts = _summed(*_joined(table))
     both = texts.unmix(keys)
     before, word = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
     kinds = np.stack([counts, counts == 1, counts == 2, counts >= 3], 1).astype(np.int64)
@@ -198,12 +217,13 @@ def _merged_pairs(table: pa.Table) -> pa.Table:
     words, precedes = _summed(word, np.ones((len(word), 1), np.int64))
     often = counts >= 2
     row = [
-        table["part"][0].as_py(), int(often.sum()), keys[often].tobytes(), counts[often].astype(np.uint32).tobytes(),
+        table["part"][0].as_py(), int(often.sum()), _planes(_steps(keys[often])), counts[often].astype(np.uint32).tobytes(),
+        int((~often).sum()), _planes(_steps(keys[~often])),
         np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist(),
         contexts.astype(np.uint32).tobytes(), follows.astype(np.uint32).tobytes(), words.astype(np.uint32).tobytes(), precedes.astype(np.uint32).tobytes(),
     ]
-    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())] + [pa.binary()] * 4
-    names = ["part", "n", "pairs", "counts", "seen", "contexts", "follows", "words", "precedes"]
+    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())] + [pa.binary()] * 4
+    names = ["part", "n", "pairs", "counts", "n_singles", "singles", "seen", "contexts", "follows", "words", "precedes"]
     return pa.table([[x] for x in row], schema=pa.schema(list(zip(names, kinds))))
 
 
@@ -264,13 +284,12 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
         return _pair_keys(_find(_mapped(f"{folder}/words", "u8"), hashes), bounds, vocabulary)
 
     pairs = _counted(docs, pair_keys, ranges).groupBy("part").applyInArrow(
-        _merged_pairs, "part int, n bigint, pairs binary, counts binary, seen array<bigint>, contexts binary, follows binary, words binary, precedes binary"
+        _merged_pairs, "part int, n bigint, pairs binary, counts binary, n_singles bigint, singles binary, seen array<bigint>, contexts binary, follows binary, words binary, precedes binary"
     )
     pairs = stage(pairs, "ngram-pairs")
     figures = stage(_word_figures(pairs, vocabulary, max(1, -(-(vocabulary + 1) // ranges))), "ngram-figures")
     seen = lambda df, n: np.array([x or 0 for x in df.agg(*[F.sum(F.col("seen")[k]) for k in range(n)]).first()])
     pair_discount = _discounts(seen(pairs, 4))
-    pair_discount[1] = 1.0  # pairs seen once are not stored
     *few, more, kinds = seen(figures, 6)  # words by number of words before them; different pairs
     word_discount = _discounts(np.array(few))
     unseen = float(word_discount[1:] @ [few[0], few[1], more] / kinds / (vocabulary + 1)) if vocabulary else 1.0
@@ -283,11 +302,13 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
 
     def pair_columns(row: dict) -> dict[str, bytes]:
         counts = np.frombuffer(row["counts"], np.uint32)
-        return {"pairs": row["pairs"], "pair_weights": (counts - pair_discount[np.minimum(counts, 3)]).astype("f4").tobytes()}
+        return {"pairs": _keys(row["pairs"]).tobytes(), "pair_weights": (counts - pair_discount[np.minimum(counts, 3)]).astype("f4").tobytes()}
 
     _publish(figures.select("part", "n", "figures"), folder, {"lower": 8, "context": 8, "backoff": 8}, word_columns)
     _publish(pairs.select("part", "n", "pairs", "counts"), folder, {"pairs": 8, "pair_weights": 4}, pair_columns)
-    return NgramModel(folder, int(tokens), vocabulary, unseen)
+    singles = pairs.select("part", F.col("n_singles").alias("n"), "singles")
+    _publish(singles, folder, {"singles": 8}, lambda row: {"singles": _keys(row["singles"]).tobytes()})
+    return NgramModel(folder, int(tokens), vocabulary, unseen, float(1 - pair_discount[1]))
 
 
 def score(column: pa.Array, model: NgramModel) -> pa.Array:
@@ -309,9 +330,12 @@ def score(column: pa.Array, model: NgramModel) -> pa.Array:
         context[usable], backoff[usable] = at("context", "f8")[before[usable]], at("backoff", "f8")[before[usable]]
         context = np.maximum(context, 1)
         tried = np.flatnonzero(usable & known)
-        place = _find(at("pairs", "u8"), _pair_keys(word, bounds, model.words)[tried])
+        keys = _pair_keys(word, bounds, model.words)[tried]
+        place = _find(at("pairs", "u8"), keys)
         found = place < len(at("pairs", "u8"))
         weight[tried[found]] = at("pair_weights", "f4")[place[found]]
+        once = _find(at("singles", "u8"), keys[~found]) < len(at("singles", "u8"))
+        weight[tried[~found][once]] = model.single
     total = lambda x: np.bincount(doc, weights=x, minlength=len(column))
     base = np.log10((counts + 1) / (model.tokens + model.words + 1))
     return pa.StructArray.from_arrays(

@@ -31,7 +31,6 @@ def test_probabilities_follow_the_smoothing_formula(docs, corpus, trained):
     before = collections.Counter(b for _, b in pairs)
     seen = lambda c: np.array([sum(v == k for v in c.values()) for k in (1, 2, 3, 4)])
     pair_off, word_off = ngram_model._discounts(seen(pairs)), ngram_model._discounts(seen(before))
-    pair_off[1] = 1
     unseen = sum(word_off[min(v, 3)] for v in before.values()) / len(pairs) / (len(counts) + 1)
     context, off = collections.Counter(), collections.Counter()
     for (a, _), n in pairs.items():
