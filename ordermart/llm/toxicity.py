@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import text as texts
@@ -50,6 +50,11 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 0.0
 
+    @property
+    def informed(self) -> bool:
+        """Whether anything was learned: if not, every text gets the same score."""
+        return self.slope > 0 and bool((self.ratios > MARGIN).any())
+
 
 def _distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of the texts, and start, end and text of each text's different words."""
@@ -178,13 +183,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return packed(docs).withColumn("score", _scorer(sent)("doc.text"))
 
 
+def judged_toxic(model: ToxicityModel) -> Column:
+    """Whether ``score`` reaches ``THRESHOLD``; a model that has learned nothing judges no text."""
+    return F.lit(model.informed) & (F.col("score") >= THRESHOLD)
+
+
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below ``THRESHOLD``, with the columns of ``docs``."""
-    return score_toxicity(docs, fit(docs, labels)).where(F.col("score") < THRESHOLD).select("doc.*")
+    """The documents that are not judged toxic, with the columns of ``docs``.
+
+    All documents are kept if nothing could be learned: without labels, or without any
+    that tell toxic texts from ordinary ones.
+    """
+    model = fit(docs, labels)
+    return score_toxicity(docs, model).where(~judged_toxic(model)).select("doc.*")
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, fit(docs, read_table(spark, folder, "labels")))
-    return scored.select("doc.doc_id", held_out("doc.doc_id", 4).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    model = fit(docs, read_table(spark, folder, "labels"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc.doc_id", held_out("doc.doc_id", 4).alias("held_out"), "score", judged_toxic(model).cast("int").alias("predicted"))

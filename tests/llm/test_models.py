@@ -93,6 +93,11 @@ def test_toxicity_without_labels_or_texts(odd_docs, insults):
     assert toxicity.score_toxicity(odd_docs.limit(0), model).count() == 0
 
 
+def test_no_text_is_removed_if_nothing_was_learned(odd_docs, insults):
+    for labels in (insults.limit(0), insults.selectExpr("doc_id", "cast(null as int) as toxic"), insults.selectExpr("doc_id", "1 as toxic")):
+        assert toxicity.remove_toxic(odd_docs, labels).count() == odd_docs.count()
+
+
 def test_quality_is_learned_without_bad_labels(spark):
     """Made-up texts: good ones are sentences, bad ones are full of symbols."""
     rng = random.Random(6)
