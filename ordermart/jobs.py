@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import cleaning, dimensions, fact, kpis, masking, models, reports
+from ordermart.operators import cleaning, dimensions, fact, kpis, masking, models, reports, restatement, settlements
 from ordermart.operators.numbering import surrogate_keys
 from ordermart.plans.cleaning import clean_sources, clean_sources_report, quality_audit
 from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
+from ordermart.plans.erasure import erase_customers
 from ordermart.plans.star import build_star, table_sizes
 from ordermart.plans import warehouse_job as wj
 from ordermart.schemas import ORDER_LINES, PAYMENTS, SHOPPERS
@@ -325,6 +326,41 @@ def run_pii_leak_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pii_leak_check(warehouse_tables(spark, folder), personal)
 
 
+# ------------------------------------------------------------ settlements
+
+
+def _order_balances(spark: SparkSession, folder: str) -> DataFrame:
+    clean = clean_tables(spark, folder)
+    return settlements.order_balances(clean["orders"], clean["payments"], read_table(spark, folder, "settlements"))
+
+
+def run_reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's billed, charged and refunded money. Movements that cannot be used are
+    written to a quarantine table, and those without a known payment to a follow-up table."""
+    movements = read_table(spark, folder, "settlements")
+    out = scratch_dir(spark, "settlements")
+    files.write_table(settlements.invalid_movements(movements), f"{out}/quarantine", "parquet")
+    payments = clean_tables(spark, folder)["payments"]
+    files.write_table(settlements.unmatched_movements(movements, payments), f"{out}/follow_up", "parquet")
+    return settlements.reconciled_orders(_order_balances(spark, folder))
+
+
+def run_revenue_after_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Money billed, charged, refunded and kept per month of order."""
+    return settlements.revenue_after_refunds(_order_balances(spark, folder))
+
+
+def run_month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's lines and revenue as known when it closed, and as known now."""
+    return restatement.month_close_restatement(raw_source(spark, folder, "orders"), _orders_rules())
+
+
+def run_erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of deleted customers erased from three tables written anew."""
+    names = ("shoppers", "shopper_updates", "payments", "order_lines")
+    return erase_customers({name: read_table(spark, folder, name) for name in names}, scratch_dir(spark, "erasure"))
+
+
 # ----------------------------------------------------------------- models
 
 

@@ -8,6 +8,9 @@ from ordermart import jobs
 from ordermart.operators import cleaning_sql as C
 from ordermart.operators import reports_sql as R
 from ordermart.operators import star_sql as S
+from ordermart.operators.restatement_sql import MONTH_CLOSE_RESTATEMENT_SQL
+from ordermart.operators.settlements_sql import RECONCILE_PAYMENTS_SQL, REVENUE_AFTER_REFUNDS_SQL
+from ordermart.plans.erasure_sql import ERASE_CUSTOMERS_SQL
 from tests.sqlcheck import assert_same_rows, duck_connection
 
 CASES = [
@@ -71,6 +74,10 @@ CASES = [
     ("rfm_scores", jobs.run_rfm_scores, R.RFM_SCORES_SQL, False),
     ("product_affinity", jobs.run_product_affinity, R.PRODUCT_AFFINITY_SQL, True),
     ("pii_leak_check", jobs.run_pii_leak_check, R.PII_LEAK_CHECK_SQL, False),
+    ("reconcile_payments", jobs.run_reconcile_payments, RECONCILE_PAYMENTS_SQL, False),
+    ("revenue_after_refunds", jobs.run_revenue_after_refunds, REVENUE_AFTER_REFUNDS_SQL, False),
+    ("month_close_restatement", jobs.run_month_close_restatement, MONTH_CLOSE_RESTATEMENT_SQL, False),
+    ("erase_customers", jobs.run_erase_customers, ERASE_CUSTOMERS_SQL, False),
 ]
 
 
