@@ -22,6 +22,7 @@ from ordermart.session import scratch_dir
 from ordermart.sources import files
 from ordermart.sources.tables import customer_changes, raw_source, raw_sources, read_table
 from ordermart.streaming import customers
+from ordermart.streaming.sales_history import SalesHistory
 
 ROW_IDS = {"dim_customer": "customer_id", "dim_payment": "payment_id"}
 
@@ -462,4 +463,13 @@ def run_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_history(clean_tables(spark, folder)["customers"], customer_changes(spark, folder))
 
 
+def run_refresh_sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales tied to the customer record valid on their order day, from a store that takes
+    in the days one after the other; a quarter of a year shares a commit to catch up."""
+    store = SalesHistory(spark, scratch_dir(spark, "sales-history"), _orders_rules(), DEFAULT_MASKING)
+    store.start(clean_tables(spark, folder)["customers"])
+    store.load_days(raw_source(spark, folder, "orders"), customer_changes(spark, folder), days_per_commit=92)
+    return store.sales()
+
+
 __all__ = [n for n in dir() if n.startswith("run_")] + ["clean_tables", "star_tables", "warehouse_tables"]

@@ -93,7 +93,8 @@ def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ history
 
 
-def _start_rows(initial: DataFrame) -> DataFrame:
+def start_versions(initial: DataFrame) -> DataFrame:
+    """Starting records as unnumbered versions, older than every change."""
     return initial.select(
         "customer_id",
         *CUSTOMER_ATTRIBUTES,
@@ -104,7 +105,8 @@ def _start_rows(initial: DataFrame) -> DataFrame:
     )
 
 
-def _later_rows(changes: DataFrame) -> DataFrame:
+def change_versions(changes: DataFrame) -> DataFrame:
+    """Changes as unnumbered versions."""
     return _change_rows(changes).select(
         "customer_id",
         *CUSTOMER_ATTRIBUTES,
@@ -115,7 +117,7 @@ def _later_rows(changes: DataFrame) -> DataFrame:
     )
 
 
-def _number_versions(rows: DataFrame) -> DataFrame:
+def number_versions(rows: DataFrame) -> DataFrame:
     """Version numbers and validity ranges from one total order of all rows.
 
     Rows are ordered by customer, then the starting record, then changed_at and
@@ -163,9 +165,9 @@ def history_store(initial: DataFrame, changes: DataFrame) -> DataFrame:
 
     A change delivered twice (same customer and ``change_seq``) is one version.
     """
-    rows = _start_rows(initial).unionByName(_later_rows(changes))
+    rows = start_versions(initial).unionByName(change_versions(changes))
     rows = rows.dropDuplicates(["customer_id", "_later", "change_seq"])
-    return _number_versions(rows)
+    return number_versions(rows)
 
 
 def append_history(history: DataFrame, changes: DataFrame) -> DataFrame:
@@ -187,8 +189,8 @@ def append_history(history: DataFrame, changes: DataFrame) -> DataFrame:
         "is_deleted",
         F.when(F.col("valid_from").isNull() & F.col("change_seq").isNull(), 0).otherwise(1).alias("_later"),
     )
-    rows = stored.unionByName(_later_rows(changes)).dropDuplicates(["customer_id", "_later", "change_seq"])
-    return untouched.select(*HISTORY_COLUMNS, "change_seq").unionByName(_number_versions(rows))
+    rows = stored.unionByName(change_versions(changes)).dropDuplicates(["customer_id", "_later", "change_seq"])
+    return untouched.select(*HISTORY_COLUMNS, "change_seq").unionByName(number_versions(rows))
 
 
 def customer_history(initial: DataFrame, changes: DataFrame) -> DataFrame:

@@ -126,6 +126,26 @@ def _changed_totals(before: DataFrame | None, batch: DataFrame, rules: Sequence[
     return _added_up(totals(apply_rules(dedup_by_key(met.unionByName(batch), keys), filters)).unionByName(gone))
 
 
+def compact(runs: list[Row], merge: Callable[[list[Row], int], Row]) -> list[Row]:
+    """The runs after each level that has gathered ``FAN_IN`` of them was merged into one
+    run of the next; ``merge`` takes the runs and the new level."""
+    level = 0
+    while len(full := [run for run in runs if run.level == level]) >= FAN_IN:
+        level += 1
+        runs = [run for run in runs if run not in full] + [merge(full, level)]
+    return runs
+
+
+def record_commit(
+    spark: SparkSession, store: str, last: Row | None, batch_id: str, parts: Sequence[str], runs: Sequence[Row]
+) -> None:
+    """Make ``runs`` the current state of the store, as the commit after ``last``."""
+    record = (last.sequence + 1 if last else 1, batch_id, list(parts), [(run.path, run.level) for run in runs], None)
+    spark.createDataFrame([record], COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp()).coalesce(
+        1
+    ).write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
+
+
 def merge_batch(
     spark: SparkSession,
     store: str,
@@ -162,19 +182,14 @@ def merge_batch(
         _changed_totals(before, batch, rules, totals).write.parquet(f"{added.path}/totals")
     runs.append(added)
 
-    level = 0
-    while len(full := [run for run in runs if run.level == level]) >= FAN_IN:
-        level += 1
+    def merged_run(full: list[Row], level: int) -> Row:
         compacted = new_run(level, _merged(spark, full, keys))
         if totals is not None:
             changes = spark.read.parquet(*[f"{run.path}/totals" for run in full])
             _added_up(changes).write.parquet(f"{compacted.path}/totals")
-        runs = [run for run in runs if run not in full] + [compacted]
+        return compacted
 
-    record = (last.sequence + 1 if last else 1, batch_id, parts, [(run.path, run.level) for run in runs], None)
-    spark.createDataFrame([record], COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp()).coalesce(
-        1
-    ).write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
+    record_commit(spark, store, last, batch_id, parts, compact(runs, merged_run))
     return True
 
 
