@@ -15,7 +15,7 @@ from ordermart.operators.numbering import surrogate_keys
 from ordermart.plans.cleaning import clean_sources, clean_sources_report, quality_audit
 from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
 from ordermart.plans.erasure import erase_customers
-from ordermart.plans.star import build_star, table_sizes
+from ordermart.plans.star import build_sales, build_star, table_sizes
 from ordermart.plans import warehouse_job as wj
 from ordermart.schemas import ORDER_LINES, PAYMENTS, SHOPPERS
 from ordermart.session import scratch_dir
@@ -50,6 +50,11 @@ def warehouse_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return masked
 
 
+def sales_tables(spark: SparkSession, folder: str, first_match: bool = False) -> dict[str, DataFrame]:
+    """What reports on sales need of the warehouse: no payment or shipment is numbered."""
+    return build_sales(clean_tables(spark, folder), DEFAULT_AS_OF, first_match)
+
+
 def dimension_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """The named dimensions alone, unmasked."""
     return build_star(clean_tables(spark, folder), DEFAULT_AS_OF, only=names)
@@ -193,14 +198,15 @@ def run_mask_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_tables(spark: SparkSession, folder: str, shared_fact: bool = False) -> dict[str, DataFrame]:
-    """All sixteen KPIs over the masked warehouse.
+    """All sixteen KPIs over the masked warehouse, without its payments and shipments.
 
     With ``shared_fact`` the fact is built once and written as Parquet to a new
     scratch folder under the shared folder, so KPIs computed together read it
     instead of each rebuilding it from the raw order lines, and each reads
     only the fact columns it uses.
     """
-    tables = warehouse_tables(spark, folder)
+    policy = [rule for rule in DEFAULT_MASKING if rule["table"] == "dim_customer"]
+    tables, _ = masking.mask_tables(sales_tables(spark, folder), policy)
     if shared_fact:
         staged = f"{scratch_dir(spark, 'kpi-fact')}/fact_orders"
         tables["fact_orders"].write.parquet(staged)
@@ -247,7 +253,7 @@ def run_kpi_revenue_by_month_first_match(spark: SparkSession, folder: str) -> Da
     """Monthly revenue over the first-match fact: an order with several
     payments or shipments counts each of its lines once, so revenue is not
     multiplied by the fan-out of the one-row-per-pair fact."""
-    tables = star_tables(spark, folder, first_match=True)
+    tables = sales_tables(spark, folder, first_match=True)
     return kpis.kpi_revenue_by_month(tables["fact_orders"], tables["dim_date"])
 
 
@@ -306,7 +312,7 @@ def run_refund_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    star = star_tables(spark, folder)
+    star = sales_tables(spark, folder)
     return reports.rfm_scores(star["fact_orders"], star["dim_date"])
 
 
@@ -315,11 +321,11 @@ def run_product_affinity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.heavy_hitter_products(star_tables(spark, folder)["fact_orders"])
+    return reports.heavy_hitter_products(sales_tables(spark, folder)["fact_orders"])
 
 
 def run_approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.order_value_quantiles(star_tables(spark, folder)["fact_orders"])
+    return reports.order_value_quantiles(sales_tables(spark, folder)["fact_orders"])
 
 
 def run_pii_leak_check(spark: SparkSession, folder: str) -> DataFrame:

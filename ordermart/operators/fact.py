@@ -37,12 +37,13 @@ def line_amounts(clean_lines: DataFrame) -> DataFrame:
     )
 
 
-def _lines_with_keys(
+def lines_with_keys(
     clean_lines: DataFrame,
     dim_customer: DataFrame,
     dim_product: DataFrame,
     dim_date: DataFrame,
 ) -> DataFrame:
+    """Each clean line once, with its customer, product and date keys and its amounts."""
     lines = clean_lines.select(
         "order_id",
         "customer_id",
@@ -84,7 +85,7 @@ def fact_orders(
     dim_payment: DataFrame,
 ) -> DataFrame:
     """One row per clean line and matching (payment, shipment) pair."""
-    lines = _lines_with_keys(clean_lines, dim_customer, dim_product, dim_date)
+    lines = lines_with_keys(clean_lines, dim_customer, dim_product, dim_date)
     fact = lines.join(dim_payment.select("order_id", "payment_key"), "order_id", "left").join(
         dim_shipping.select("order_id", "shipping_key"), "order_id", "left"
     )
@@ -100,7 +101,7 @@ def fact_orders_first_match(
     dim_payment: DataFrame,
 ) -> DataFrame:
     """One row per clean line, with the lowest payment and shipping key of its order."""
-    lines = _lines_with_keys(clean_lines, dim_customer, dim_product, dim_date)
+    lines = lines_with_keys(clean_lines, dim_customer, dim_product, dim_date)
     first_payment = dim_payment.groupBy("order_id").agg(F.min("payment_key").alias("payment_key"))
     first_shipping = dim_shipping.groupBy("order_id").agg(F.min("shipping_key").alias("shipping_key"))
     fact = lines.join(first_payment, "order_id", "left").join(first_shipping, "order_id", "left")

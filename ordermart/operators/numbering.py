@@ -4,7 +4,7 @@
 Instead the rows are range-partitioned and sorted on the ordering columns, each
 row's position inside its partition is read off ``monotonically_increasing_id``
 (partition index in the upper bits, position in the lower 33), and the result
-is checkpointed to the shared folder so the sampled range bounds can never
+is written to the shared folder so the sampled range bounds can never
 differ between the two uses below. Per-partition row counts (one row per
 partition, a size bounded by the partition count) give running offsets that are
 broadcast back. Ties in the ordering are split across partitions only when a
@@ -18,19 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import checkpoint_root
+from ordermart.session import stage
 
 _LOCAL_BITS = 33
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], position_col: str = "_pos") -> DataFrame:
     """Add the 0-based position of each row in the given total order."""
-    checkpoint_root(df.sparkSession)
-    ranged = (
+    ranged = stage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "positions",
     )
     part = F.shiftright(F.col("_mono"), _LOCAL_BITS)
     local = F.col("_mono") - F.shiftleft(part, _LOCAL_BITS)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators import dimensions as dims
-from ordermart.operators.fact import fact_orders, fact_orders_first_match
-from ordermart.schemas import WAREHOUSE_TABLES
+from ordermart.operators.fact import fact_orders, fact_orders_first_match, lines_with_keys
+from ordermart.schemas import FACT_COLUMNS, WAREHOUSE_TABLES
 
 
 def build_star(
@@ -26,7 +26,7 @@ def build_star(
     ``only`` names the dimensions to build when the others and the fact are not
     needed; nothing is read or numbered for tables left out.
 
-    Each keyed dimension is numbered once and checkpointed, and the fact looks
+    Each keyed dimension is numbered once and staged, and the fact looks
     its keys up in those same tables, so fact keys always resolve. The
     dimensions are independent, so their numbering jobs are submitted together
     from one thread each and share the cluster instead of queueing behind each
@@ -59,6 +59,23 @@ def build_star(
     return tables
 
 
+def build_sales(
+    clean: Mapping[str, DataFrame], as_of: _dt.date | str | None = None, first_match: bool = False
+) -> dict[str, DataFrame]:
+    """The customer, product and date dimensions and the fact, for reports on sales.
+
+    The fact has the same rows as in ``build_star`` but no payment and shipping keys, so
+    payments and shipments need not be numbered: they only repeat the lines of their order.
+    With ``first_match`` they do not even do that, and each line comes once.
+    """
+    tables = build_star(clean, as_of, only=("dim_customer", "dim_product", "dim_date"))
+    fact = lines_with_keys(clean["orders"], tables["dim_customer"], tables["dim_product"], tables["dim_date"])
+    if not first_match:
+        fact = fact.join(clean["payments"].select("order_id"), "order_id", "left")
+        fact = fact.join(clean["shipping"].select("order_id"), "order_id", "left")
+    return {**tables, "fact_orders": fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])}
+
+
 def table_sizes(tables: Mapping[str, DataFrame], name_col: str = "table_name") -> DataFrame:
     """One row per table: its name and row count (one job for all tables)."""
     out = None

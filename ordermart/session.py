@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,3 +49,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of one job, under the shared folder."""
     checkpoint_root(spark)
     return f"{shared_root(spark)}/ordermart-scratch/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder as Parquet and read it back.
+
+    This cuts the lineage: a lost executor costs a reread, not a recomputation. Readers
+    fetch only the columns they use.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
