@@ -7,9 +7,10 @@ candidates. The likelihood of two whole sketches tells which candidates can be s
 enough, and only those have their full sets compared.
 
 A band may hold a large share of the corpus. Its members are therefore never paired with one
-another: in each round they are compared with one member, the hub, which then leaves the
+another: in each round they are compared with a few members, the hubs, which then leave the
 band. A band is done once all its members belong to one group or have been hubs, so no link
-is lost, and a band of copies is done after one or two rounds.
+is lost. A band of copies is done after a round or two, whatever its size; only members that
+turn out to be different are hubs in turn, more of them in each round.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected
@@ -29,9 +30,10 @@ from ordermart.sources.tables import read_table
 
 #: Documents are linked if they share this percentage of all their word pairs.
 MIN_PERCENT = 80
-#: At this overlap a band of 4 registers agrees in 41% of cases; that all 32 bands
-#: differ happens once in twenty million pairs.
-BANDS, BAND_REGISTERS = 32, 4
+#: At this overlap a band of 6 registers agrees in 26% of cases; that all 42 bands
+#: differ happens three times in a million pairs. Shorter bands would also agree for
+#: documents that share but one line.
+BANDS, BAND_REGISTERS = 42, 6
 REGISTERS = BANDS * BAND_REGISTERS
 #: Registers count in powers of this base.
 BASE = 1.02
@@ -40,6 +42,8 @@ RATE = 64.0
 #: Candidates go if every sufficient overlap is less likely than the best one by this
 #: factor's logarithm, which happens to a true link once in tens of millions.
 DOUBT = 15.0
+#: Hubs of a band in the first round, and how many times as many in each later one.
+HUBS, MORE_HUBS = 1, 8
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64))
@@ -121,8 +125,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row (band, id) for each band of each sketch, a band being the hash of its registers."""
     for batch in batches:
         if len(batch):
-            keys = _registers(batch.column(1)).reshape(-1, BANDS, BAND_REGISTERS).copy().view("<u8")[:, :, 0]
-            keys = mix(keys + mix(np.arange(BANDS, dtype=np.uint64)))
+            registers = _registers(batch.column(1)).reshape(-1, BANDS, BAND_REGISTERS).astype(np.uint64)
+            keys = reduce(lambda key, i: mix(key * _PAIR + registers[:, :, i]), range(BAND_REGISTERS), np.arange(1, BANDS + 1, dtype=np.uint64))
             ids = np.repeat(batch.column(0).to_numpy(), BANDS)
             yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["band", "id"])
 
@@ -159,12 +163,14 @@ def _both(pairs: DataFrame, of: DataFrame) -> DataFrame:
     return pairs.join(of, "id").join(of.select(F.col("id").alias("hub"), *[F.col(c).alias(f"hub_{c}") for c in own]), "hub")
 
 
-def _next_hubs(members: DataFrame) -> DataFrame:
-    """For each band that holds several groups, a member of the least frequent one."""
+def _next_hubs(members: DataFrame, most: int) -> DataFrame:
+    """For each band that holds several groups, one member of each of the ``most`` groups
+    that are least frequent in it."""
     groups = members.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-    least = F.min(F.struct("n", "id", "label")).alias("least")
-    bands = groups.groupBy("band").agg(least, F.count("*").alias("labels")).where("labels > 1")
-    return bands.select("band", F.col("least.id").alias("hub"), F.col("least.label").alias("hub_label"))
+    several = groups.groupBy("band").agg((F.count("*") > 1).alias("several")).where("several").select("band")
+    rank = F.row_number().over(Window.partitionBy("band").orderBy("n", "id"))
+    least = groups.withColumn("rank", rank).where(F.col("rank") <= most)
+    return least.join(several, "band").select("band", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -196,16 +202,17 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     sizes = stage(classes.select("id", "size", "registers").join(candidates, "id", "left_semi"), "candidates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(candidates, "id", "left_semi")
     full = stage(texts.dropDuplicates(["id"]).select("id", F.arrow_udf(_full_set, "array<bigint>")("text").alias("items")), "candidates")
-    links, groups = [], None
-    while not (hubs := stage(_next_hubs(members), "hubs")).isEmpty():
-        open_bands = members.join(hubs, "band")
-        pairs = stage(open_bands.where("label != hub_label").select("id", "hub").distinct(), "pairs")
+    groups, most = None, HUBS
+    while not (hubs := stage(_next_hubs(members, most), "hubs")).isEmpty():
+        met = members.join(hubs, "band").where("label != hub_label")
+        pairs = stage(met.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct(), "pairs")
         likely = _both(pairs, sizes).where(_similar(percent)("registers", "hub_registers", "size", "hub_size"))
-        linked = _both(likely.select("id", "hub"), full).where(_linked(percent)("items", "hub_items"))
-        links.append(stage(linked.select("id", "hub"), "links"))
-        groups = connected(reduce(DataFrame.union, links)).select(F.col("node").alias("id"), "component")
-        rest = open_bands.where("id != hub").select("band", "id").join(groups, "id", "left")
+        linked = _both(likely.select("id", "hub"), full).where(_linked(percent)("items", "hub_items")).select("id", "hub")
+        groups = connected(linked if groups is None else linked.union(groups)).select(F.col("node").alias("id"), "component")
+        rest = members.join(hubs.select("band").distinct(), "band", "left_semi").select("band", "id")
+        rest = rest.join(hubs.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti").join(groups, "id", "left")
         members = stage(rest.select("band", "id", F.coalesce("component", "id").alias("label")), "bands")
+        most *= MORE_HUBS
     labels = classes.select("set_a", "set_b", "id")
     if groups is None:
         labels = labels.withColumn("component", F.col("id"))
