@@ -9,8 +9,9 @@ enough, and only those have their full sets compared.
 A band may hold a large share of the corpus. Its members are therefore never paired with one
 another: in each round they are compared with a few members, the hubs, which then leave the
 band. A band is done once all its members belong to one group or have been hubs, so no link
-is lost. A band of copies is done after a round or two, whatever its size; only members that
-turn out to be different are hubs in turn, more of them in each round.
+is lost. At first hubs come from the largest group of a band, so that only the others are
+compared with it: a band of copies is soon done, whatever its size. Members that still stand
+alone then become hubs themselves, more of them in each round.
 """
 
 from __future__ import annotations
@@ -35,15 +36,16 @@ MIN_PERCENT = 80
 #: documents that share but one line.
 BANDS, BAND_REGISTERS = 42, 6
 REGISTERS = BANDS * BAND_REGISTERS
-#: Registers count in powers of this base.
-BASE = 1.02
-#: Keeps registers above zero.
-RATE = 64.0
+#: Registers count in powers of this base, which lets them fit into a byte.
+BASE = 1.2
+#: Values from here on down to a 10^20th are told apart.
+LARGEST = 20.0
 #: Candidates go if every sufficient overlap is less likely than the best one by this
 #: factor's logarithm, which happens to a true link once in tens of millions.
 DOUBT = 15.0
-#: Hubs of a band in the first round, and how many times as many in each later one.
-HUBS, MORE_HUBS = 1, 8
+#: Rounds with a hub from the largest group. In the next one up to 8 members of other
+#: groups are hubs of a band, then 64, and so on.
+LARGE_FIRST, MORE_HUBS = 2, 8
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64))
@@ -80,7 +82,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
             least[at:to, i] = np.minimum.reduceat(items * _FACTORS[i] + _OFFSETS[i], starts)
         at = to
     smallest = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64 * (1 - 1e-15))
-    return np.floor(1 - np.log(smallest / RATE) / np.log(BASE)).astype("<u2")
+    return np.clip(np.floor(1 - np.log(smallest / LARGEST) / np.log(BASE)), 0, 255).astype(np.uint8)
 
 
 def can_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
@@ -118,7 +120,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
 
 
 def _registers(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, REGISTERS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,14 +165,18 @@ def _both(pairs: DataFrame, of: DataFrame) -> DataFrame:
     return pairs.join(of, "id").join(of.select(F.col("id").alias("hub"), *[F.col(c).alias(f"hub_{c}") for c in own]), "hub")
 
 
-def _next_hubs(members: DataFrame, most: int) -> DataFrame:
-    """For each band that holds several groups, one member of each of the ``most`` groups
-    that are least frequent in it."""
+def _next_hubs(members: DataFrame, turn: int) -> DataFrame:
+    """Hubs of round ``turn``, from 0, for each band that holds several groups: first a
+    member of its largest group, later on several members of the other groups."""
     groups = members.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-    several = groups.groupBy("band").agg((F.count("*") > 1).alias("several")).where("several").select("band")
-    rank = F.row_number().over(Window.partitionBy("band").orderBy("n", "id"))
-    least = groups.withColumn("rank", rank).where(F.col("rank") <= most)
-    return least.join(several, "band").select("band", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
+    largest = F.max(F.struct("n", -F.col("id"), "label")).alias("of")
+    bands = groups.groupBy("band").agg(F.count("*").alias("groups"), largest).where("groups > 1")
+    if turn < LARGE_FIRST:
+        return bands.select("band", (-F.col("of.col2")).alias("hub"), F.col("of.label").alias("hub_label"))
+    others = members.join(stage(bands.select("band", F.col("of.label").alias("largest")), "hubs"), "band").where("label != largest")
+    ranked = others.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id")))
+    chosen = ranked.where(F.col("rank") <= MORE_HUBS ** (turn - LARGE_FIRST + 1))
+    return chosen.select("band", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -195,15 +201,15 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")),
         "sets",
     )
-    bands = stage(classes.select("id", "registers").mapInArrow(_bands, "band bigint, id bigint"), "bands")
+    bands = classes.select("id", "registers").mapInArrow(_bands, "band bigint, id bigint")
     shared = stage(bands.groupBy("band").count().where("count > 1").select("band"), "bands")
     members = stage(bands.join(shared, "band", "left_semi").withColumn("label", F.col("id")), "bands")
     candidates = stage(members.select("id").distinct(), "candidates")
     sizes = stage(classes.select("id", "size", "registers").join(candidates, "id", "left_semi"), "candidates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(candidates, "id", "left_semi")
     full = stage(texts.dropDuplicates(["id"]).select("id", F.arrow_udf(_full_set, "array<bigint>")("text").alias("items")), "candidates")
-    groups, most = None, HUBS
-    while not (hubs := stage(_next_hubs(members, most), "hubs")).isEmpty():
+    groups, turn = None, 0
+    while not (hubs := stage(_next_hubs(members, turn), "hubs")).isEmpty():
         met = members.join(hubs, "band").where("label != hub_label")
         pairs = stage(met.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct(), "pairs")
         likely = _both(pairs, sizes).where(_similar(percent)("registers", "hub_registers", "size", "hub_size"))
@@ -212,7 +218,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         rest = members.join(hubs.select("band").distinct(), "band", "left_semi").select("band", "id")
         rest = rest.join(hubs.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti").join(groups, "id", "left")
         members = stage(rest.select("band", "id", F.coalesce("component", "id").alias("label")), "bands")
-        most *= MORE_HUBS
+        turn += 1
     labels = classes.select("set_a", "set_b", "id")
     if groups is None:
         labels = labels.withColumn("component", F.col("id"))
