@@ -6,12 +6,11 @@ of similar sets are often equal, so documents that agree in all registers of som
 candidates. The likelihood of two whole sketches tells which candidates can be similar
 enough, and only those have their full sets compared.
 
-A band may hold a large share of the corpus. Its members are therefore never paired with one
-another: in each round they are compared with a few members, the hubs, which then leave the
-band. A band is done once all its members belong to one group or have been hubs, so no link
-is lost. At first hubs come from the largest group of a band, so that only the others are
-compared with it: a band of copies is soon done, whatever its size. Members that still stand
-alone then become hubs themselves, more of them in each round.
+A band may hold a large share of the corpus, so its members are never all paired with one
+another. At first each meets one member of the largest group near it, another one in each
+band, which joins most copies at once, whatever their number. Members that still
+stand apart then become hubs, which meet their whole band and leave it. A band is done once
+all its members belong to one group or have been hubs, so no link is lost.
 """
 
 from __future__ import annotations
@@ -43,9 +42,10 @@ LARGEST = 20.0
 #: Candidates go if every sufficient overlap is less likely than the best one by this
 #: factor's logarithm, which happens to a true link once in tens of millions.
 DOUBT = 15.0
-#: Rounds with a hub from the largest group. In the next one up to 8 members of other
-#: groups are hubs of a band, then 64, and so on.
-LARGE_FIRST, MORE_HUBS = 2, 8
+#: Rounds in which members meet by chance, in parts of about so many members of a band.
+CHANCE_ROUNDS, PART = 1, 16
+#: Hubs of a band in the first round after those, and the factor to each later one.
+MORE_HUBS = 8
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64))
@@ -165,18 +165,28 @@ def _both(pairs: DataFrame, of: DataFrame) -> DataFrame:
     return pairs.join(of, "id").join(of.select(F.col("id").alias("hub"), *[F.col(c).alias(f"hub_{c}") for c in own]), "hub")
 
 
-def _next_hubs(members: DataFrame, turn: int) -> DataFrame:
-    """Hubs of round ``turn``, from 0, for each band that holds several groups: first a
-    member of its largest group, later on several members of the other groups."""
-    groups = members.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-    largest = F.max(F.struct("n", -F.col("id"), "label")).alias("of")
-    bands = groups.groupBy("band").agg(F.count("*").alias("groups"), largest).where("groups > 1")
-    if turn < LARGE_FIRST:
-        return bands.select("band", (-F.col("of.col2")).alias("hub"), F.col("of.label").alias("hub_label"))
-    others = members.join(stage(bands.select("band", F.col("of.label").alias("largest")), "hubs"), "band").where("label != largest")
+def _largest(members: DataFrame, *band: str) -> DataFrame:
+    """For each band with several groups: its largest group as ``hub_label``, one member of
+    it as ``hub``, and the number of all members as ``n``."""
+    groups = members.groupBy(*band, "label").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    largest = F.max(F.struct("n", "id", "label")).alias("of")
+    bands = groups.groupBy(*band).agg(F.count("*").alias("groups"), F.sum("n").alias("n"), largest).where("groups > 1")
+    return bands.select(*band, "n", F.col("of.id").alias("hub"), F.col("of.label").alias("hub_label"))
+
+
+def _met_by_chance(members: DataFrame, bands: DataFrame, turn: int) -> DataFrame:
+    """Members and one of the largest group in the same part of their band."""
+    part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / PART)).alias("part")
+    parts = stage(members.join(bands, "band").select("band", part, "id", "label"), "bands")
+    met = parts.join(_largest(parts, "band", "part"), ["band", "part"])
+    return met.where("label != hub_label").select("id", "hub")
+
+
+def _next_hubs(members: DataFrame, bands: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` members of each band that stand outside of its largest group."""
+    others = members.join(bands.select("band", "hub_label"), "band").where("label != hub_label")
     ranked = others.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id")))
-    chosen = ranked.where(F.col("rank") <= MORE_HUBS ** (turn - LARGE_FIRST + 1))
-    return chosen.select("band", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
+    return ranked.where(F.col("rank") <= most).select("band", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -209,15 +219,20 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(candidates, "id", "left_semi")
     full = stage(texts.dropDuplicates(["id"]).select("id", F.arrow_udf(_full_set, "array<bigint>")("text").alias("items")), "candidates")
     groups, turn = None, 0
-    while not (hubs := stage(_next_hubs(members, turn), "hubs")).isEmpty():
-        met = members.join(hubs, "band").where("label != hub_label")
+    while not (bands := stage(_largest(members, "band"), "bands")).isEmpty():
+        members = members.join(bands.select("band"), "band", "left_semi")
+        if turn < CHANCE_ROUNDS:
+            met = _met_by_chance(members, bands, turn)
+        else:
+            hubs = stage(_next_hubs(members, bands, MORE_HUBS ** (turn - CHANCE_ROUNDS + 1)), "hubs")
+            met = members.join(hubs, "band").where("label != hub_label")
+            members = members.join(hubs.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti")
         pairs = stage(met.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct(), "pairs")
         likely = _both(pairs, sizes).where(_similar(percent)("registers", "hub_registers", "size", "hub_size"))
         linked = _both(likely.select("id", "hub"), full).where(_linked(percent)("items", "hub_items")).select("id", "hub")
         groups = connected(linked if groups is None else linked.union(groups)).select(F.col("node").alias("id"), "component")
-        rest = members.join(hubs.select("band").distinct(), "band", "left_semi").select("band", "id")
-        rest = rest.join(hubs.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti").join(groups, "id", "left")
-        members = stage(rest.select("band", "id", F.coalesce("component", "id").alias("label")), "bands")
+        labelled = members.select("band", "id").join(groups, "id", "left")
+        members = stage(labelled.select("band", "id", F.coalesce("component", "id").alias("label")), "bands")
         turn += 1
     labels = classes.select("set_a", "set_b", "id")
     if groups is None:
