@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import cleaning, dimensions, fact, kpis, masking, models, reports, restatement, settlements
+from ordermart.operators import cleaning, dimensions, fact, forecast, kpis, masking, models, reports, restatement, settlements
 from ordermart.operators.numbering import surrogate_keys
 from ordermart.plans.cleaning import clean_sources, clean_sources_report, quality_audit
 from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
@@ -395,6 +395,11 @@ def run_payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.payment_failure_model(clean["payments"], clean["orders"], clean["customers"])
 
 
+def run_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product expected in the next 28 days, and in the latest 28 as a check."""
+    return forecast.demand_forecast(clean_tables(spark, folder)["orders"])
+
+
 # ------------------------------------------------------ files and the job
 
 
