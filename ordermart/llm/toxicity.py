@@ -1,14 +1,14 @@
 """Toxicity scores from two language models, one of toxic and one of ordinary texts.
 
-Both models give each word a probability by Kneser-Ney smoothing: a count is the
-number of different texts that hold an expression, a fixed discount is taken off,
-and what is taken off is given back by the counts of both classes together. An
-expression is the beginning of a word, or the whole word. A word too rare to judge
-is scored by its longest beginning that is not, so word forms never seen still count.
-
-A text's evidence is the sum of how much better the toxic model explains its words,
-divided by their number. Differences within ``MARGIN`` are chance in a text of
-ordinary length and count as none.
+Both models give each word a probability after the word before it, by Kneser-Ney smoothing:
+a count is the number of different texts that hold an expression, a fixed discount is taken
+off, and what is taken off is given back by the counts of both classes together. A pair of
+words too rare to judge is scored by its second word alone, and a word too rare by the
+counts that both models share. The same holds for an expression whose counts could differ
+by chance, so ordinary words, however many, speak neither for nor against a text.
+
+A text's evidence is the difference of both log-likelihoods, divided by its number of words.
+How sure a difference must be is chosen by cross-validation among the texts to learn from.
 """
 
 from __future__ import annotations
@@ -29,16 +29,16 @@ from ordermart.sources.tables import read_table
 
 #: Labelled texts to learn from, at most.
 SAMPLE = 20_000
-#: Bytes of a word's beginning that are told apart.
-DEPTH = 16
-#: An expression is judged if so many texts hold it: at least this, and more as
-#: the sample grows (see ``_least``), for more expressions stand out by chance.
-LEAST = 6
+#: An expression is judged if so many texts hold it.
+LEAST = 4
 DISCOUNT = 0.75
-MARGIN = 1.5
+#: Standard errors that a difference between the classes may have to exceed.
+CERTAINTIES = (3.0, 4.0, 5.0, 6.0)
 #: Texts that score at least this are toxic.
 THRESHOLD = 0.3
-_FLOOR = 0.002
+#: Evidence well above this counts by its logarithm.
+_SCALE = 0.002
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -47,33 +47,25 @@ class ToxicityModel:
 
     expressions: np.ndarray
     ratios: np.ndarray
-    intercept: float = 0.0
+    errors: np.ndarray
+    intercept: float = -30.0
     slope: float = 0.0
 
-    @property
-    def informed(self) -> bool:
-        """Whether anything was learned: if not, every text gets the same score."""
-        return self.slope > 0 and bool((self.ratios > MARGIN).any())
+    def sure(self, certainty: float) -> ToxicityModel:
+        """The model without differences of fewer standard errors."""
+        kept = np.abs(self.ratios) > certainty * self.errors
+        return ToxicityModel(self.expressions[kept], self.ratios[kept], self.errors[kept])
 
 
-def _distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the texts, and start, end and text of each text's different words."""
-    data, offsets = texts.utf8(column)
-    data = texts.LOWER[data]
-    starts, ends = texts.word_spans(data, offsets, texts.ALPHANUMERIC)
-    doc = texts.runs(np.searchsorted(starts, offsets))
-    _, first = np.unique(texts.hash_spans(data, starts, ends) + texts.mix(doc + 1), return_index=True)
-    first.sort()
-    return data, starts[first], ends[first], doc[first]
+def _expressions(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, of each word with the one before it, and the text of each.
 
-
-def _expressions(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, index: np.ndarray, parent: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words' first ``depth`` bytes; behind its last byte a word has an end mark."""
-    alive = ends[index] - starts[index] >= depth - 1
-    index, parent = index[alive], parent[alive]
-    at = starts[index] + depth - 1
-    byte = np.where(at < ends[index], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint64)
-    return index, texts.mix(parent * np.uint64(257) + byte + np.uint64(1))
+    The first word of a text follows a mark of its own.
+    """
+    words, bounds = texts.words(column, texts.ALPHANUMERIC)
+    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[: len(words)]
+    before[bounds[:-1][np.diff(bounds) > 0]] = 0
+    return words, texts.mix(before * _PAIR + words), texts.runs(bounds)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,53 +74,45 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = batch.column(1).to_numpy()
         done = 0
         for part in texts.slices(batch.column(0), 1 << 20):
-            data, starts, ends, doc = _distinct_words(part)
+            words, pairs, doc = _expressions(part)
             kinds = group[done : done + len(part)]
             done += len(part)
-            index, node = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
-            for depth in range(1, DEPTH + 1):
-                index, node = _expressions(data, starts, ends, index, node, depth)
-                _, once = np.unique(node + texts.mix(doc[index] + 1), return_index=True)
+            for node in (words, pairs):
+                _, once = np.unique(node + texts.mix(doc + 1), return_index=True)
                 found, which = np.unique(node[once], return_inverse=True)
-                held = np.bincount(which * 4 + kinds[doc[index[once]]], minlength=4 * len(found)).reshape(-1, 4)
+                held = np.bincount(which * 4 + kinds[doc[once]], minlength=4 * len(found)).reshape(-1, 4)
                 yield pa.record_batch([pa.array(found.view(np.int64)), *map(pa.array, held.T)], ["expression", "a0", "a1", "b0", "b1"])
 
 
-def _least(sample: int) -> int:
-    return max(LEAST, round(0.3 * sample**0.5))
-
-
 def _ratios(expressions: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> ToxicityModel:
     """Both models' log-probabilities of each expression, as their difference."""
-    common = counts.sum(1) >= _least(int(sizes.sum()))
+    common = (counts.sum(1) >= LEAST) & bool(sizes.all())
     counts = counts[common]
     shared = counts.sum(1) / max(1, sizes.sum())
     ordinary, toxic = ((np.maximum(counts[:, k] - DISCOUNT, 0) + DISCOUNT * shared) / max(1, sizes[k]) for k in (0, 1))
-    return ToxicityModel(expressions[common], np.log(toxic) - np.log(ordinary))
+    return ToxicityModel(expressions[common], np.log(toxic) - np.log(ordinary), np.sqrt((1 / (counts + 0.5)).sum(1)))
 
 
 def evidence(column: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """Length-normalised surplus of the toxic model's log-likelihood for each text."""
-    data, starts, ends, doc = _distinct_words(column)
-    surplus = np.zeros(len(starts))
-    index, node = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
-    for depth in range(1, DEPTH + 1):
-        index, node = _expressions(data, starts, ends, index, node, depth)
-        if not len(model.expressions) or not len(index):
-            break
-        at = np.minimum(np.searchsorted(model.expressions, node), len(model.expressions) - 1)
-        known = model.expressions[at] == node  # no longer expression is known if this one is not
-        index, node = index[known], node[known]
-        surplus[index] = model.ratios[at[known]]
-    total = np.bincount(doc, weights=np.maximum(surplus - MARGIN, 0), minlength=len(column))
-    return np.log(total / np.maximum(np.bincount(doc, minlength=len(column)), 1) + _FLOOR)
+    """Difference of both length-normalised log-likelihoods of each text, on a log-like scale."""
+    words, pairs, doc = _expressions(column)
+    difference = np.zeros(len(words))
+    if len(model.expressions):
+        for node in (words, pairs):
+            at = np.minimum(np.searchsorted(model.expressions, node), len(model.expressions) - 1)
+            known = model.expressions[at] == node
+            difference[known] = model.ratios[at[known]]
+    total = np.bincount(doc, weights=difference, minlength=len(column))
+    return np.arcsinh(total / np.maximum(np.bincount(doc, minlength=len(column)), 1) / _SCALE)
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from at most ``sample`` labelled documents that are not held out.
 
     ``labels`` has doc_id and toxic (0 or 1). The curve from evidence to probability is
-    fitted on each half of the sample with the models of the other half.
+    fitted on each half of the sample with the models of the other half, once for each of
+    ``CERTAINTIES``, and the one that explains the labels best is taken. A model that finds
+    nothing to learn gives every text the score 0.
     """
     half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
     drawn = labelled_sample(docs, labels, "toxic", sample).select("text", (half * 2 + F.col("label")).cast("bigint").alias("kind"))
@@ -145,7 +129,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     order = np.argsort(expressions)
     expressions = expressions[order]
     counts = np.stack([counted[c].to_numpy()[order] for c in ("a0", "a1", "b0", "b1")], 1).reshape(-1, 2, 2)
-    halves = drawn.sparkSession.sparkContext.broadcast([_ratios(expressions, counts[:, 1 - h], sizes[1 - h]) for h in (0, 1)])
+    half_models = [_ratios(expressions, counts[:, 1 - h], sizes[1 - h]) for h in (0, 1)]
+    halves = drawn.sparkSession.sparkContext.broadcast([[m.sure(c) for c in CERTAINTIES] for m in half_models])
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,12 +138,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
             for part in texts.slices(batch.column(0)):
                 own = kinds[done : done + len(part)]
                 done += len(part)
-                found = np.where(own >= 2, evidence(part, halves.value[1]), evidence(part, halves.value[0]))
-                yield pa.record_batch([pa.array(found), pa.array(own & 1)], ["evidence", "label"])
+                a, b = (np.stack([evidence(part, m) for m in models], 1) for models in halves.value)
+                yield pa.record_batch([pa.array(list(np.where(own[:, None] >= 2, b, a))), pa.array(own & 1)], ["evidence", "label"])
 
-    seen = drawn.mapInArrow(judged, "evidence double, label bigint").toArrow()
+    seen = drawn.mapInArrow(judged, "evidence array<double>, label bigint").toArrow()
+    label = seen["label"].to_numpy()
     model = _ratios(expressions, counts.sum(1), sizes.sum(0))
-    model.intercept, model.slope = calibrate(seen["evidence"].to_numpy(), seen["label"].to_numpy())
+    if not label.any() or label.all():
+        return model.sure(np.inf)
+    found = np.array(seen["evidence"].to_pylist())
+    curves = [calibrate(x, label) for x in found.T]
+    losses = [np.logaddexp(0, (1 - 2 * label) * (a + b * x)).sum() for (a, b), x in zip(curves, found.T)]
+    best = int(np.argmin(losses))
+    if curves[best][1] == 0:
+        return model.sure(np.inf)
+    model = model.sure(CERTAINTIES[best])
+    model.intercept, model.slope = curves[best]
     return model
 
 
@@ -168,7 +163,7 @@ def _scorer(model: Broadcast):
         m = model.value
         found = [evidence(part, m) for part in texts.slices(column)]
         x = m.intercept + m.slope * np.concatenate(found or [np.zeros(0)])
-        return pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30))) if m.slope else np.zeros(len(x)))
 
     return score
 
@@ -176,16 +171,15 @@ def _scorer(model: Broadcast):
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per row of ``docs``: ``doc``, the row as it was, and its ``score`` from 0 to 1.
 
-    Only the text is looked at. NULL, empty and wordless texts show no evidence and get
-    the lowest score of the model.
+    Only the text is looked at. NULL, empty and wordless texts show no evidence either way.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return packed(docs).withColumn("score", _scorer(sent)("doc.text"))
 
 
-def judged_toxic(model: ToxicityModel) -> Column:
-    """Whether ``score`` reaches ``THRESHOLD``; a model that has learned nothing judges no text."""
-    return F.lit(model.informed) & (F.col("score") >= THRESHOLD)
+def judged_toxic() -> Column:
+    """Whether ``score`` reaches ``THRESHOLD``."""
+    return F.col("score") >= THRESHOLD
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -194,8 +188,7 @@ def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     All documents are kept if nothing could be learned: without labels, or without any
     that tell toxic texts from ordinary ones.
     """
-    model = fit(docs, labels)
-    return score_toxicity(docs, model).where(~judged_toxic(model)).select("doc.*")
+    return score_toxicity(docs, fit(docs, labels)).where(~judged_toxic()).select("doc.*")
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,4 +196,4 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = fit(docs, read_table(spark, folder, "labels"))
     scored = score_toxicity(docs, model)
-    return scored.select("doc.doc_id", held_out("doc.doc_id", 4).alias("held_out"), "score", judged_toxic(model).cast("int").alias("predicted"))
+    return scored.select("doc.doc_id", held_out("doc.doc_id", 4).alias("held_out"), "score", judged_toxic().cast("int").alias("predicted"))

@@ -85,9 +85,22 @@ def test_toxic_texts_stand_out_among_those_held_out(insults):
     assert len(right) > 100 and sum(right) / len(right) > 0.95
 
 
+def test_toxic_phrases_of_ordinary_words_are_learned(spark):
+    """Texts made up for the test: only the order of two common words tells the classes apart."""
+    rng, rows = random.Random(5), []
+    for i in range(800):
+        words, toxic = sentence(rng, 30).split(), int(rng.random() < 0.3)
+        for at in (3, 13, 23):
+            words[at : at + 2] = ["rotten", "egg"] if toxic else ["egg", "rotten"]
+        rows.append((i, " ".join(words), toxic))
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    scored = toxicity.score_toxicity(frame, toxicity.fit(frame, frame)).select("doc.*", "score").where(held_out("doc_id", 4)).collect()
+    assert sum((r.score >= toxicity.THRESHOLD) == r.toxic for r in scored) / len(scored) > 0.95
+
+
 def test_toxicity_without_labels_or_texts(odd_docs, insults):
     model = toxicity.fit(odd_docs, insults.limit(0))
-    assert {r.score for r in toxicity.score_toxicity(odd_docs, model).collect()} == {0.5}
+    assert {r.score for r in toxicity.score_toxicity(odd_docs, model).collect()} == {0.0}
     kept = toxicity.remove_toxic(odd_docs, insults.selectExpr("doc_id", "0 as toxic"))
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
     assert toxicity.score_toxicity(odd_docs.limit(0), model).count() == 0
