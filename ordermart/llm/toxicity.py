@@ -32,8 +32,9 @@ SAMPLE = 20_000
 #: An expression is judged if so many texts hold it.
 LEAST = 4
 DISCOUNT = 0.75
-#: Standard errors that a difference between the classes may have to exceed.
-CERTAINTIES = (3.0, 4.0, 5.0, 6.0)
+#: Standard errors that a difference between the classes may have to exceed; many if texts
+#: were copied often, which makes chance look sure.
+CERTAINTIES = (3.0, 4.0, 6.0, 8.0, 12.0, 16.0)
 #: Texts that score at least this are toxic.
 THRESHOLD = 0.3
 #: Evidence well above this counts by its logarithm.
