@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +48,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     drawn = usable.where(~held_out("doc_id", 4)).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(size)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def added_up(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray | None:
+    """The sum of ``part`` over all batches of the one column of ``vectors``; None without rows.
+
+    Each task sends one row of sums for each row of the matrix that ``part`` returns, and
+    those of one matrix row meet in one group, so no machine holds more than that.
+    """
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                found = part(matrix(batch.column(0)))
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array(list(total))], ["row", "sums"])
+
+    def of_row(parts: pa.Table) -> pa.Table:
+        total = matrix(parts["sums"].combine_chunks()).sum(0)
+        return pa.table({"row": parts["row"][:1], "sums": pa.array([total])})
+
+    schema = f"row int, sums array<{kind}>"
+    rows = vectors.mapInArrow(of_task, schema).groupBy("row").applyInArrow(of_row, schema).collect()
+    return np.array([r.sums for r in sorted(rows)]) if rows else None

@@ -1,9 +1,10 @@
 """Quality classifier learned from trusted good texts and unlabelled ones.
 
 Bad texts are never named: what sets the good ones apart is learned from good texts
-and a draw of the whole corpus, of which a known share is good. The fit minimises the
+and the whole corpus, of which a known share is good. The fit minimises the
 non-negative unbiased risk: the loss of taking corpus texts for bad, less the part of
 it that good texts among them account for, which must not fall below zero.
+Spark adds up the risk of the corpus and its derivatives over all documents in each step.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import text as texts
-from ordermart.llm.frames import held_out, labelled_sample, packed
+from ordermart.llm.frames import added_up, held_out, labelled_sample, packed, stage
 from ordermart.sources.tables import read_table
 
-#: Labelled texts and corpus texts to learn from, at most so many of each.
+#: Labelled texts to learn from, at most.
 SAMPLE = 20_000
 THRESHOLD = 0.7
 
@@ -78,23 +79,43 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def learn(good: np.ndarray, corpus: np.ndarray, prior: float, passes: int = 1500, rate: float = 0.03, pull: float = 1e-4) -> QualityModel:
-    """Fit by gradient steps on the non-negative unbiased risk of the logistic loss."""
-    everything = np.concatenate([good, corpus]) if len(good) + len(corpus) else np.zeros((1, len(KINDS) + 6))
-    model = QualityModel(everything.mean(0), everything.std(0) + 1e-3, np.zeros(2 * everything.shape[1] + 1), prior)
+def learn(good: np.ndarray, corpus: DataFrame, prior: float, passes: int = 40, pull: float = 1e-4) -> QualityModel:
+    """Fit by Newton steps on the non-negative unbiased risk of the logistic loss.
+
+    ``corpus`` has the features of all texts in one column. For this loss the unbiased risk
+    is the corpus's loss as bad texts less ``prior`` times the mean evidence of good ones. A
+    step is halved while it raises the risk or makes the part for bad texts negative.
+    """
+    width = len(KINDS) + 6
+    moments = added_up(corpus, lambda x: np.stack([np.full(width, float(len(x))), x.sum(0), (x * x).sum(0)]))
+    n, total, squares = np.stack([np.ones(width), np.zeros(width), np.zeros(width)]) if moments is None else moments
+    centre = total / n
+    model = QualityModel(centre, np.sqrt(np.maximum(squares / n - centre**2, 0)) + 1e-3, np.zeros(2 * width + 1), prior)
     model.weights[0] = np.log(prior / (1 - prior))
-    if not len(good) or not len(corpus):
+    if moments is None or not len(good):
         return model
-    p, u = model.inputs(good), model.inputs(corpus)
-    mean, square = np.zeros_like(model.weights), np.zeros_like(model.weights)
-    for step in range(1, passes + 1):
-        gp, gu = p @ model.weights, u @ model.weights
-        as_bad = np.logaddexp(0, gu).mean() - prior * np.logaddexp(0, gp).mean()
-        of_bad = u.T @ _sigmoid(gu) / len(u) - prior * (p.T @ _sigmoid(gp)) / len(p)
-        of_good = -prior * (p.T @ _sigmoid(-gp)) / len(p)
-        gradient = (of_good + of_bad if as_bad >= 0 else -of_bad) + pull * model.weights
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        model.weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    p, least, step = model.inputs(good), np.inf, np.zeros_like(model.weights)
+
+    def of_corpus(x: np.ndarray) -> np.ndarray:
+        u = model.inputs(x)
+        g = u @ model.weights
+        s = _sigmoid(g)
+        return np.vstack([(u * (s * (1 - s))[:, None]).T @ u, s @ u, np.full(u.shape[1], np.logaddexp(0, g).sum())])
+
+    for _ in range(passes):
+        sums = added_up(corpus, of_corpus) / n[0]
+        as_bad = sums[-1, 0] - prior * np.logaddexp(0, p @ model.weights).mean()
+        risk = sums[-1, 0] - prior * (p @ model.weights).mean() + pull / 2 * model.weights @ model.weights
+        if risk > least or as_bad < 0:
+            step = step / 2
+            model.weights = model.weights - step
+        else:
+            least = risk
+            gradient = sums[-2] - prior * p.mean(0) + pull * model.weights
+            step = -np.linalg.solve(sums[:-2] + pull * np.eye(len(step)), gradient)
+            model.weights = model.weights + step
+        if np.abs(step).max() < 1e-3:
+            break
     return model
 
 
@@ -107,19 +128,17 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Learn from good labelled documents and from a draw of all documents.
+    """Learn from good labelled documents, at most ``sample``, and from all documents.
 
     ``labels`` has doc_id and quality (0 or 1). The labels of held-out documents are not
     read. The share of good texts is estimated from the labelled draw.
     """
-    drawn = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(sample)
-    corpus = docs.select("doc_id", "text").join(F.broadcast(drawn.distinct()), "doc_id").select("text", F.lit(None).cast("int").alias("label"))
-    found = labelled_sample(docs, labels, "quality", sample).select("text", "label").union(corpus).mapInArrow(_measured, "label int, features array<double>").toArrow()
+    measured = lambda rows: rows.mapInArrow(_measured, "label int, features array<double>")
+    corpus = stage(measured(docs.select("text", F.lit(None).cast("int").alias("label"))).select("features"), "features")
+    found = measured(labelled_sample(docs, labels, "quality", sample).select("text", "label")).toArrow()
     label = found["label"].to_numpy()
     rows = found["features"].combine_chunks().flatten().to_numpy().reshape(len(label), -1) if len(label) else np.zeros((0, len(KINDS) + 6))
-    good, bad = label == 1, label == 0
-    prior = (good.sum() + 1) / (good.sum() + bad.sum() + 2)
-    return learn(rows[good], rows[np.isnan(label.astype(float))], float(prior))
+    return learn(rows[label == 1], corpus, float(((label == 1).sum() + 1) / (len(label) + 2)))
 
 
 def _scorer(sent: Broadcast):

@@ -9,7 +9,7 @@ the components, both exact to the last digits even where eigenvalues are small.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.frames import added_up, matrix
 from ordermart.session import stage
 from ordermart.sources.tables import read_table
 
@@ -43,36 +44,6 @@ def whole_steps(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
     return kept.select(F.col(key).alias("key"), F.transform(vector, step).alias("steps"))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-def _added_up(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray | None:
-    """The sum of ``part`` over all batches of vectors; None without any.
-
-    Each task sends one row of sums for each row of the matrix that ``part`` returns, and
-    those of one matrix row meet in one group, so no machine holds more than that.
-    """
-
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if len(batch):
-                found = part(_matrix(batch.column(0)))
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array(list(total))], ["row", "sums"])
-
-    def of_row(parts: pa.Table) -> pa.Table:
-        total = _matrix(parts["sums"].combine_chunks()).sum(0)
-        return pa.table({"row": parts["row"][:1], "sums": pa.array([total])})
-
-    schema = f"row int, sums array<{kind}>"
-    rows = vectors.select("steps").mapInArrow(of_task, schema).groupBy("row").applyInArrow(of_row, schema).collect()
-    return np.array([r.sums for r in sorted(rows)]) if rows else None
-
-
 def pivoted_cholesky(a: np.ndarray) -> np.ndarray:
     """A factor L of full column rank with L L^T = a, the largest remainder first.
 
@@ -142,13 +113,13 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
     size = distinct.count()
     if size < 2:
         return None
-    sums = _added_up(distinct, lambda x: x.sum(0, keepdims=True), "bigint")[0]
+    sums = added_up(distinct, lambda x: x.sum(0, keepdims=True), "bigint")[0]
     mean = Whitening(size, sums, np.eye(len(sums)), np.ones(len(sums)), np.ones(len(sums)))
 
     def scatter(of: Whitening):
         return lambda x: (y := of.whitened(x)).T @ y
 
-    covariance = _added_up(distinct, scatter(mean), "double") / size
+    covariance = added_up(distinct, scatter(mean), "double") / size
     columns = orthogonal_columns(pivoted_cholesky(covariance))
     values = (columns**2).sum(0)
     strongest = np.argsort(-values, kind="stable")[:components]
@@ -156,7 +127,7 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
     directions = columns[:, strongest] / np.sqrt(values)
     directions *= np.sign(directions[np.abs(directions).argmax(0), np.arange(len(values))])
     fitted = Whitening(size, sums, directions, values, values / covariance.trace())
-    error = np.abs(_added_up(distinct, scatter(fitted), "double") / size - np.eye(len(values))).max()
+    error = np.abs(added_up(distinct, scatter(fitted), "double") / size - np.eye(len(values))).max()
     return Whitening(size, sums, directions, values, fitted.explained, float(error))
 
 
@@ -186,7 +157,7 @@ def whiten(embeddings: DataFrame, key: str = "vec_id", vector: str = "embedding"
         for batch in batches:
             if not len(batch):
                 continue
-            x, n = _matrix(batch.column(1)), len(batch)
+            x, n = matrix(batch.column(1)), len(batch)
             off = fitted.centred(x)
             fits = (off.astype(np.float64) ** 2).sum(1) < 2.0**63
             columns = [
