@@ -114,6 +114,29 @@ def test_licences_are_found_inside_comment_blocks(spark):
     assert found == [["MIT"]] * 4 + [["Apache-2.0"]]
 
 
+def test_a_named_holder_counts_as_any_holder(spark):
+    own = lambda holder: ".\n".join(licenses.SENTENCES[x] for x in ("bsd_grant", "bsd_source", "bsd_binary", "bsd_names")).replace("the copyright holder", holder)
+    found = _licences(spark, [own("the University nor the names\n of its staff"), own("Example & Sons, Inc."), own("the copyright holder")])
+    assert found == [["BSD-3-Clause"]] * 3
+
+
+def test_tags_name_licences(spark):
+    tag = "SPDX-License-Identifier:"
+    cases = {
+        f"// {tag} MIT\nint x;": ["MIT"],
+        f"/* {tag} (MIT OR Apache-2.0) AND BSL-1.0 */": ["MIT", "Apache-2.0", "BSL-1.0"],
+        f"# {tag} GPL-2.0-only WITH Classpath-exception-2.0\n# {tag}\tMIT": ["GPL-2.0-only", "MIT"],
+        f"Released under the MIT License.\n{tag} MIT": ["MIT"],
+        f"{tag}\nMIT": [],
+    }
+    assert _licences(spark, list(cases)) == list(cases.values())
+
+
+def test_each_grant_names_its_licence(spark):
+    grants = {ids[0]: name for name, ids in licenses.RULES if len(ids) == 1}
+    assert _licences(spark, [f"A file.\n{licenses.SENTENCES[x]}.\nMore text." for x in grants]) == [[name] for name in grants.values()]
+
+
 def test_every_licence_of_a_collection_is_found(spark):
     text = lambda *names: ".\n".join(licenses.SENTENCES[x] for x in names) + ".\n\n"
     bsd2, mit = text("bsd_grant", "bsd_source", "bsd_binary"), text("mit_grant", "mit_condition")
