@@ -8,9 +8,12 @@ enough, and only those have their full sets compared.
 
 A band may hold a large share of the corpus, so its members are never all paired with one
 another. At first each meets one member of the largest group near it, another one in each
-band, which joins most copies at once, whatever their number. Members that still
-stand apart then become hubs, which meet their whole band and leave it. A band is done once
-all its members belong to one group or have been hubs, so no link is lost.
+band, which joins most copies at once, whatever their number. Bands that still hold several
+groups are then split: of two similar sets, both have one of their shared pairs among their
+rarest ones, so only members that share such a rare pair can be linked, and how far down
+both have it bounds their overlap. Members that stand apart become hubs, which meet all the
+others with the same rare pair and leave it. This goes on until all that are left belong to
+one group, so no link is lost.
 """
 
 from __future__ import annotations
@@ -42,10 +45,10 @@ LARGEST = 20.0
 #: Candidates go if every sufficient overlap is less likely than the best one by this
 #: factor's logarithm, which happens to a true link once in tens of millions.
 DOUBT = 15.0
-#: Rounds in which members meet by chance, in parts of about so many members of a band.
-CHANCE_ROUNDS, PART = 1, 16
-#: Hubs of a band in the first round after those, and the factor to each later one.
-MORE_HUBS = 8
+#: Members meet by chance in parts of about so many members of a band, first in one band of three.
+PART, FIRST_BANDS = 16, 3
+#: Hubs among the members with the same rare pair in the first round, and the factor to each later one.
+MORE_HUBS = 32
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64))
@@ -174,19 +177,42 @@ def _largest(members: DataFrame, *band: str) -> DataFrame:
     return bands.select(*band, "n", F.col("of.id").alias("hub"), F.col("of.label").alias("hub_label"))
 
 
-def _met_by_chance(members: DataFrame, bands: DataFrame, turn: int) -> DataFrame:
+def _met_by_chance(members: DataFrame, bands: DataFrame) -> DataFrame:
     """Members and one of the largest group in the same part of their band."""
-    part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / PART)).alias("part")
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART)).alias("part")
     parts = stage(members.join(bands, "band").select("band", part, "id", "label"), "bands")
     met = parts.join(_largest(parts, "band", "part"), ["band", "part"])
     return met.where("label != hub_label").select("id", "hub")
 
 
-def _next_hubs(members: DataFrame, bands: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` members of each band that stand outside of its largest group."""
-    others = members.join(bands.select("band", "hub_label"), "band").where("label != hub_label")
-    ranked = others.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id")))
-    return ranked.where(F.col("rank") <= most).select("band", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
+def _with_rare_pairs(members: DataFrame, sizes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The rarest word pairs of each member, as (pair, id, label, size, rest).
+
+    Sets of a and b pairs must share ``percent / (100 + percent)`` of a + b. With all pairs in
+    one order, the first that both share then has at least so many pairs from there on in both
+    sets. ``rest`` is that number. Pairs of one member alone come first in the order and are
+    only counted.
+    """
+    share = f"{percent} / {100 + percent}"
+    sized = members.join(sizes.select("id", "size"), "id")
+    partners = sized.groupBy("band").agg(F.min("size").alias("least"))
+    rows = sized.join(partners, "band").groupBy("id", "label", "size").agg(F.min("least").alias("least"))
+    rows = rows.withColumn("shared", F.expr(f"ceil({share} * (size + greatest(least, size * {percent} / 100)) - 1e-6)"))
+    rows = stage(rows, "members")
+    items = full.join(rows, "id", "left_semi").select("id", F.explode("items").alias("pair"))
+    common = items.groupBy("pair").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = items.join(common, "pair").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("texts", "pair"))).alias("pairs"))
+    found = rows.join(ordered, "id").withColumn("alone", F.col("size") - F.size("pairs"))
+    rarest = F.slice("pairs", F.lit(1), F.greatest(F.lit(0), F.expr("size - shared + 1 - alone")).cast("int"))
+    placed = found.select("id", "label", "size", "alone", F.posexplode(rarest).alias("at", "of"))
+    return placed.select("of.pair", "id", "label", "size", F.expr("size - alone - at").alias("rest"))
+
+
+def _next_hubs(members: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` members with each rare pair that stand outside of its largest group."""
+    others = members.join(groups.select("pair", "hub_label"), "pair").where("label != hub_label").drop("hub_label")
+    ranked = others.withColumn("rank", F.row_number().over(Window.partitionBy("pair").orderBy("id")))
+    return ranked.where(F.col("rank") <= most).select("pair", *[F.col(c).alias(f"hub_{c}") for c in ("id", "label", "size", "rest")])
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -218,27 +244,36 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     sizes = stage(classes.select("id", "size", "registers").join(candidates, "id", "left_semi"), "candidates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(candidates, "id", "left_semi")
     full = stage(texts.dropDuplicates(["id"]).select("id", F.arrow_udf(_full_set, "array<bigint>")("text").alias("items")), "candidates")
-    groups, turn = None, 0
-    while not (bands := stage(_largest(members, "band"), "bands")).isEmpty():
-        members = members.join(bands.select("band"), "band", "left_semi")
-        if turn < CHANCE_ROUNDS:
-            met = _met_by_chance(members, bands, turn)
-        else:
-            hubs = stage(_next_hubs(members, bands, MORE_HUBS ** (turn - CHANCE_ROUNDS + 1)), "hubs")
-            met = members.join(hubs, "band").where("label != hub_label")
-            members = members.join(hubs.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti")
+
+    def grouped(met: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        """Groups by the links among the rows (id, hub) that met, and by those of before."""
         pairs = stage(met.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct(), "pairs")
         likely = _both(pairs, sizes).where(_similar(percent)("registers", "hub_registers", "size", "hub_size"))
         linked = _both(likely.select("id", "hub"), full).where(_linked(percent)("items", "hub_items")).select("id", "hub")
-        groups = connected(linked if groups is None else linked.union(groups)).select(F.col("node").alias("id"), "component")
-        labelled = members.select("band", "id").join(groups, "id", "left")
-        members = stage(labelled.select("band", "id", F.coalesce("component", "id").alias("label")), "bands")
-        turn += 1
+        return connected(linked if before is None else linked.union(before)).select(F.col("node").alias("id"), "component")
+
+    def relabelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        found = rows.drop("label").join(groups, "id", "left")
+        return stage(found.withColumn("label", F.coalesce("component", "id")).drop("component"), "members")
+
+    first = F.pmod("band", F.lit(FIRST_BANDS)) == 0
+    groups = None
+    for chosen in (first, ~first):
+        some = members.where(chosen)
+        groups = grouped(_met_by_chance(some, stage(_largest(some, "band"), "bands")), groups)
+        members = relabelled(members, groups)
+    members = members.join(_largest(members, "band").select("band"), "band", "left_semi")
+    members, most = stage(_with_rare_pairs(members, sizes, full, percent), "members"), MORE_HUBS
+    while not (open_ := stage(_largest(members, "pair"), "members")).isEmpty():
+        members = members.join(open_.select("pair"), "pair", "left_semi")
+        hubs = stage(_next_hubs(members, open_, most), "hubs")
+        enough = F.expr(f"{100 + percent} * least(rest, hub_rest) >= {percent} * (size + hub_size)")
+        met = members.join(hubs, "pair").where((F.col("label") != F.col("hub_label")) & enough)
+        groups = grouped(met.select("id", F.col("hub_id").alias("hub")), groups)
+        members = relabelled(members.join(hubs.select("pair", F.col("hub_id").alias("id")), ["pair", "id"], "left_anti"), groups)
+        most *= MORE_HUBS
     labels = classes.select("set_a", "set_b", "id")
-    if groups is None:
-        labels = labels.withColumn("component", F.col("id"))
-    else:
-        labels = stage(labels.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "groups")
+    labels = stage(labels.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "groups")
     own = F.when(F.col("set_a").isNull(), F.col("doc_id"))
     joined = prints.join(labels.drop("id"), ["set_a", "set_b"], "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", own).alias("component_id"))

@@ -40,6 +40,12 @@ def texts() -> dict[int, str | None]:
                 copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
             out.append(" ".join(copy))
             base = copy if rng.random() < 0.3 else base
+    page = [f"p{i}" for i in range(70)]
+    for _ in range(150):  # one large family whose edits recur, a third of it apart from the rest
+        copy = list(page)
+        for _ in range(rng.randint(0, 8)):
+            copy[rng.randrange(len(copy))] = f"y{rng.randrange(12)}"
+        out.append(" ".join(copy))
     rng.shuffle(out)
     return dict(enumerate(out))
 
