@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import cleaning, dimensions, fact, forecast, kpis, masking, models, reports, restatement, settlements
+from ordermart.operators import anonymous, cleaning, dimensions, fact, forecast, kpis, masking, models, order_steps, people, recommend
+from ordermart.operators import reports, restatement, settlements
 from ordermart.operators.numbering import surrogate_keys
 from ordermart.plans.cleaning import clean_sources, clean_sources_report, quality_audit
 from ordermart.plans.defaults import DEFAULT_AS_OF, DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
 from ordermart.plans.erasure import erase_customers
+from ordermart.plans.repair import repair_sources
 from ordermart.plans.star import build_sales, build_star, table_sizes
 from ordermart.plans import warehouse_job as wj
 from ordermart.schemas import ORDER_LINES, PAYMENTS, SHOPPERS
@@ -368,6 +370,44 @@ def run_erase_customers(spark: SparkSession, folder: str) -> DataFrame:
     return erase_customers({name: read_table(spark, folder, name) for name in names}, scratch_dir(spark, "erasure"))
 
 
+def run_repair_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids and labels spelled unlike the right ones, repaired in four tables written anew."""
+    names = ("order_lines", "shoppers", "products", "payments")
+    return repair_sources({name: read_table(spark, folder, name) for name in names}, scratch_dir(spark, "repair"))
+
+
+def run_order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The day of each step of every order, and the last step it reached."""
+    clean = clean_tables(spark, folder)
+    return order_steps.order_lifecycle(clean["orders"], clean["payments"], clean["shipping"], read_table(spark, folder, "settlements"))
+
+
+def run_product_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product earned after discounts, refunds, shipping and the cost of goods."""
+    clean = clean_tables(spark, folder)
+    return order_steps.product_profit(clean["orders"], clean["products"], clean["shipping"], _order_balances(spark, folder))
+
+
+# -------------------------------------------------------------- customers
+
+
+def run_link_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each customer id."""
+    return people.link_customers(people.customer_records(clean_tables(spark, folder)["customers"], customer_changes(spark, folder)))
+
+
+def run_anonymous_customer_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer figures in groups of at least ten customers."""
+    clean = clean_tables(spark, folder)
+    return anonymous.anonymous_customer_report(clean["orders"], clean["customers"])
+
+
+def run_recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products to offer each buyer next, and the same for the latest 28 days as a check."""
+    clean = clean_tables(spark, folder)
+    return recommend.recommend_products(clean["orders"], clean["customers"], clean["products"])
+
+
 # ----------------------------------------------------------------- models
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from ordermart.operators.cleaning_sql import CLEAN_SOURCES_CTES, leading_date_sql
 
-_BALANCES = f"""
-WITH {CLEAN_SOURCES_CTES},
+#: What each order was billed, charged and refunded, as WITH-clause members.
+BALANCES_CTES = f"""
+{CLEAN_SOURCES_CTES},
 valid AS (
   SELECT payment_id, lower(trim(kind)) AS kind, amount FROM settlements
   WHERE lower(trim(kind)) IN ('charge', 'refund') AND amount >= 0 AND NOT isnan(amount)
@@ -34,14 +35,14 @@ balances AS (
 )
 """
 
-RECONCILE_PAYMENTS_SQL = f"""{_BALANCES}
+RECONCILE_PAYMENTS_SQL = f"""WITH {BALANCES_CTES}
 SELECT order_id, billed, charged, refunded,
   CASE WHEN order_id IS NULL THEN NULL WHEN abs(charged - billed) < 0.01 THEN 'paid' WHEN charged = 0 THEN 'unpaid'
     WHEN charged < billed THEN 'short' ELSE 'over' END AS state
 FROM balances
 """
 
-REVENUE_AFTER_REFUNDS_SQL = f"""{_BALANCES}
+REVENUE_AFTER_REFUNDS_SQL = f"""WITH {BALANCES_CTES}
 SELECT CAST(year(first_day) AS INTEGER) AS year, CAST(month(first_day) AS INTEGER) AS month, sum(billed) AS billed,
   sum(charged) AS charged, sum(refunded) AS refunded, sum(charged) - sum(refunded) AS kept
 FROM balances GROUP BY 1, 2

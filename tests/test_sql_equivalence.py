@@ -8,9 +8,13 @@ from ordermart import jobs
 from ordermart.operators import cleaning_sql as C
 from ordermart.operators import reports_sql as R
 from ordermart.operators import star_sql as S
+from ordermart.operators.anonymous_sql import ANONYMOUS_CUSTOMER_REPORT_SQL
+from ordermart.operators.order_steps_sql import ORDER_LIFECYCLE_SQL, PRODUCT_PROFIT_SQL
+from ordermart.operators.people_sql import LINK_CUSTOMERS_SQL
 from ordermart.operators.restatement_sql import MONTH_CLOSE_RESTATEMENT_SQL
 from ordermart.operators.settlements_sql import RECONCILE_PAYMENTS_SQL, REVENUE_AFTER_REFUNDS_SQL
 from ordermart.plans.erasure_sql import ERASE_CUSTOMERS_SQL
+from ordermart.plans.repair_sql import REPAIR_SOURCES_SQL
 from tests.sqlcheck import assert_same_rows, duck_connection
 
 CASES = [
@@ -78,6 +82,11 @@ CASES = [
     ("revenue_after_refunds", jobs.run_revenue_after_refunds, REVENUE_AFTER_REFUNDS_SQL, False),
     ("month_close_restatement", jobs.run_month_close_restatement, MONTH_CLOSE_RESTATEMENT_SQL, False),
     ("erase_customers", jobs.run_erase_customers, ERASE_CUSTOMERS_SQL, False),
+    ("repair_sources", jobs.run_repair_sources, REPAIR_SOURCES_SQL, False),
+    ("order_lifecycle", jobs.run_order_lifecycle, ORDER_LIFECYCLE_SQL, False),
+    ("product_profit", jobs.run_product_profit, PRODUCT_PROFIT_SQL, False),
+    ("link_customers", jobs.run_link_customers, LINK_CUSTOMERS_SQL, False),
+    ("anonymous_customer_report", jobs.run_anonymous_customer_report, ANONYMOUS_CUSTOMER_REPORT_SQL, False),
 ]
 
 
