@@ -1,13 +1,16 @@
 """Removal of lines that an earlier document already holds.
 
-The keys of all lines seen so far lie in sorted runs on shared storage. Each new
-batch of documents is joined against the runs, keeps the lines they lack, and is
-added as a run of its own. When a level has collected ``fan_in`` runs, they are
-merged into one run of the next level, so a long history stays in few files.
+The keys of all lines seen so far lie in sorted runs on shared storage, all divided into
+the same buckets by key. Each new batch of documents is divided once in the same way and
+then merged with each run, bucket by bucket, so what earlier batches stored is read but
+never shuffled again. The lines that no run holds become a run of their own. When a level
+has collected ``fan_in`` runs, the next batch first merges them into one run of the next
+level, so a long history stays in few files, and each key moves once for each level.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -52,17 +55,25 @@ def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 class LineRuns:
-    """Levelled sorted runs of line keys, each with the document that holds the line."""
+    """Levelled sorted runs of line keys, each with the document that holds the line.
+
+    Every run is a table of the session's catalog with its files under ``folder``. There
+    are as many buckets as the session has shuffle partitions when the store is made.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, fan_in: int = 4):
         self.spark, self.folder, self.fan_in = spark, folder, fan_in
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.name = f"line_runs_{uuid.uuid4().hex}"
         self.live: list[tuple[int, str]] = []
         self.written = 0
 
-    def read(self) -> DataFrame | None:
-        """All keys of all live runs."""
-        parts = [self.spark.read.parquet(path) for _, path in self.live]
-        return reduce(DataFrame.unionByName, parts) if parts else None
+    def unseen(self, keys: DataFrame) -> DataFrame:
+        """Each different key of (doc_id, key) that no run holds, with its smallest doc_id."""
+        first = keys.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+        for _, run in self.live:
+            first = first.join(self.spark.table(run).select("key"), "key", "left_anti")
+        return first
 
     def add(self, keys: DataFrame) -> DataFrame:
         """Add a batch of (doc_id, key) as a new run and return the lines it brought.
@@ -70,25 +81,31 @@ class LineRuns:
         Of several documents in the batch with the same new line the one with the
         smallest doc_id brings it.
         """
-        first = keys.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-        known = self.read()
-        if known is not None:
-            first = first.join(known.select("key"), "key", "left_anti")
-        run = self._write(first, 0)
+        self._compact()
+        return self._write(self.unseen(keys), 0)
+
+    def forget(self) -> None:
+        """Take the runs out of the catalog. Their files stay, for results still to be read."""
+        while self.live:
+            self.spark.sql(f"DROP TABLE {self.live.pop()[1]}")
+
+    def _compact(self) -> None:
         level = 0
-        while len(full := [path for at, path in self.live if at == level]) >= self.fan_in:
-            merged = self.spark.read.parquet(*full)
+        while len(full := [run for at, run in self.live if at == level]) >= self.fan_in:
+            merged = reduce(DataFrame.unionByName, [self.spark.table(run) for run in full])
+            self._write(merged.repartition(self.buckets, "key"), level + 1)
             self.live = [x for x in self.live if x[0] != level]
+            for run in full:
+                self.spark.sql(f"DROP TABLE {run}")
             level += 1
-            self._write(merged.repartition("key"), level)
-        return run
 
     def _write(self, rows: DataFrame, level: int) -> DataFrame:
-        path = f"{self.folder}/level-{level}/run-{self.written}"
+        run = f"{self.name}_{self.written}"
         self.written += 1
-        rows.select("key", "doc_id").sortWithinPartitions("key").write.parquet(path)
-        self.live.append((level, path))
-        return self.spark.read.schema(rows.select("key", "doc_id").schema).parquet(path)
+        writer = rows.select("key", "doc_id").write.format("parquet").bucketBy(self.buckets, "key").sortBy("key")
+        writer.option("path", f"{self.folder}/level-{level}/{run}").saveAsTable(run)
+        self.live.append((level, run))
+        return self.spark.table(run)
 
 
 def _without(min_chars: int):
@@ -130,7 +147,7 @@ def dedup_lines(docs: DataFrame, runs: LineRuns | None = None, batches: int = BA
     as one document. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    runs = runs or LineRuns(spark, scratch_dir(spark, "line-runs"))
+    earlier, runs = runs, runs or LineRuns(spark, scratch_dir(spark, "line-runs"))
     bounds = docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)]).alias("at")).first()["at"] or []
     edges = [None, *sorted(set(bounds)), None]
     gone = []
@@ -142,6 +159,8 @@ def dedup_lines(docs: DataFrame, runs: LineRuns | None = None, batches: int = BA
             part = part.where(F.col("doc_id") <= high)
         keys = stage(line_keys(part, min_chars), "line-keys")
         gone.append(keys.join(runs.add(keys), ["key", "doc_id"], "left_anti"))
+    if earlier is None:
+        runs.forget()
     dropped = reduce(DataFrame.unionByName, gone).groupBy(F.col("doc_id").alias("key_doc_id")).agg(F.collect_set("key").alias("dropped"))
     joined = packed(docs, "doc_id").join(dropped, "key_doc_id", "left")
     return joined.select("doc", _without(min_chars)("doc.text", "dropped").alias("lines"))

@@ -44,6 +44,25 @@ def test_runs_are_merged_by_level_and_remember_earlier_corpora(spark, docs, corp
     assert all(len(_key(line).decode()) < 10 for text in left for line in (text or "").split("\n"))
 
 
+def test_earlier_runs_are_merged_without_a_shuffle(spark):
+    keys = lambda low, high: spark.range(low, high).selectExpr("id as doc_id", "unhex(sha1(string(id % 700))) as key")
+    runs = line_dedup.LineRuns(spark, scratch_dir(spark, "test-runs"), fan_in=3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        brought = [runs.add(keys(100 * i, 100 * i + 150)).count() for i in range(8)]
+        assert brought == [150, 100, 100, 100, 100, 100, 50, 0]
+        assert sorted(level for level, _ in runs.live) == [0, 0, 1, 1]
+        new = runs.unseen(keys(0, 900))
+        assert new.count() == 0
+        plan = new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+        assert plan.count("Exchange hashpartitioning") == 1 and plan.count("LeftAnti") == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        runs.forget()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith(runs.name)]
+
+
 def test_odd_rows_of_line_dedup(odd_docs):
     found = line_dedup.dedup_lines(odd_docs).select("doc.doc_id", "doc.lines", "lines.text", "lines.n_lines").collect()
     assert len(found) == odd_docs.count()
