@@ -20,7 +20,7 @@ from ordermart.functions.amounts import line_amount_columns
 from ordermart.functions.dates import leading_date, utc_day
 from ordermart.operators.numbering import with_global_position
 from ordermart.schemas import SOURCE_KEYS, SOURCE_ORDER, WAREHOUSE_TABLES
-from ordermart.session import checkpoint_root
+from ordermart.session import checkpoint_root, stage
 
 
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -334,21 +334,36 @@ def product_affinity(clean_lines: DataFrame, k: int = 100) -> DataFrame:
     ).limit(k)
 
 
-def heavy_hitter_products(fact: DataFrame, min_share: float = 0.01, buckets: int = 4096) -> DataFrame:
+def _place(hash_number: int, buckets: int) -> Column:
+    """The bucket of a product under one of several independent hashes."""
+    return F.pmod(F.xxhash64("product_key", F.lit(hash_number)), F.lit(buckets))
+
+
+def in_heavy_buckets(rows: DataFrame, counters: DataFrame, min_units: Column, hashes: int, buckets: int) -> DataFrame:
+    """The rows of products whose bucket holds at least ``min_units`` under every hash."""
+    heavy = counters.where(F.col("units") >= min_units)
+    for i in range(hashes):
+        full = heavy.where(F.col("hash") == i).select(F.col("bucket").alias(f"_bucket_{i}"))
+        rows = rows.join(F.broadcast(full), _place(i, buckets) == F.col(f"_bucket_{i}"), "left_semi")
+    return rows
+
+
+def heavy_hitter_products(fact: DataFrame, min_share: float = 0.01, buckets: int = 4096, hashes: int = 4) -> DataFrame:
     """Products whose units are at least ``min_share`` of all units sold.
 
-    Units are first summed in a fixed number of hash buckets. A product can only
-    reach the share if its bucket does, and at most ``1 / min_share`` buckets do, so
-    the second pass totals few products, whatever the size of the catalogue. The
-    quantities reported are exact.
+    A first pass adds up units in a fixed number of counters: every product has one
+    bucket under each of several hashes. A product can only reach the share if all its
+    buckets do, and at most ``1 / min_share`` buckets of a hash do, so a light product is
+    taken for a heavy one about once in three million. The second pass totals only the
+    products left, so the quantities reported are exact, and neither pass holds the
+    catalogue.
     """
-    bucket = F.pmod(F.xxhash64("product_key"), F.lit(buckets)).alias("_bucket")
-    rows = fact.where(F.col("product_key").isNotNull() & F.col("quantity").isNotNull()).select("product_key", "quantity", bucket)
-    total = rows.agg(F.sum("quantity")).scalar()
-    heavy = rows.groupBy("_bucket").agg(F.sum("quantity").alias("_units")).where(F.col("_units") >= F.lit(min_share) * total)
-    candidates = rows.join(F.broadcast(heavy.select("_bucket")), "_bucket", "left_semi")
-    per_product = candidates.groupBy("product_key").agg(F.sum("quantity").alias("_units"))
-    return per_product.where(F.col("_units") >= F.lit(min_share) * total).select(
+    rows = fact.where(F.col("product_key").isNotNull() & F.col("quantity").isNotNull()).select("product_key", "quantity")
+    places = F.array(*[F.struct(F.lit(i).alias("hash"), _place(i, buckets).alias("bucket")) for i in range(hashes)])
+    counters = stage(rows.select("quantity", F.inline(places)).groupBy("hash", "bucket").agg(F.sum("quantity").alias("units")), "counters")
+    min_units = F.lit(min_share) * counters.where("hash = 0").agg(F.sum("units")).scalar()
+    per_product = in_heavy_buckets(rows, counters, min_units, hashes, buckets).groupBy("product_key").agg(F.sum("quantity").alias("_units"))
+    return per_product.where(F.col("_units") >= min_units).select(
         F.col("product_key").cast("long"), F.col("_units").cast("double").alias("est_quantity")
     )
 

@@ -89,3 +89,15 @@ def test_heavy_hitters_meet_share_bounds(star, small_dir):
             assert key not in got, (key, share)
     for key, est in got.items():
         assert abs(est - units[key]) <= 0.001 * total
+
+
+def test_light_products_are_not_totalled(spark, monkeypatch):
+    """200,000 products sell one unit each, and four sell 10,000 each."""
+    fact = spark.range(200_000).selectExpr("id as product_key", "if(id % 50000 = 7, 10000, 1) as quantity")
+    totalled = []
+    plain = reports.in_heavy_buckets
+    monkeypatch.setattr(reports, "in_heavy_buckets", lambda *given: totalled.append(plain(*given)) or totalled[0])
+    found = {r.product_key: r.est_quantity for r in reports.heavy_hitter_products(fact).collect()}
+    assert found == {7 + 50000 * i: 10000.0 for i in range(4)}
+    assert totalled[0].count() < 10
+    assert reports.heavy_hitter_products(fact.limit(0)).isEmpty()
