@@ -8,7 +8,8 @@ enough, and only those have their full sets compared.
 
 A band may hold a large share of the corpus, so its members are never all paired with one
 another. At first each meets one member of the largest group near it, another one in each
-band, which joins most copies at once, whatever their number. Bands that still hold several
+band, which joins most copies at once, whatever their number. In a small band that one member
+meets all others and can leave, so a band of two is settled. Bands that still hold several
 groups are then split: of two similar sets, both have one of their shared pairs among their
 rarest ones, so only members that share such a rare pair can be linked, and how far down
 both have it bounds their overlap. Members that stand apart become hubs, which meet all the
@@ -260,8 +261,10 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     groups = None
     for chosen in (first, ~first):
         some = members.where(chosen)
-        groups = grouped(_met_by_chance(some, stage(_largest(some, "band"), "bands")), groups)
-        members = relabelled(members, groups)
+        bands = stage(_largest(some, "band"), "bands")
+        groups = grouped(_met_by_chance(some, bands), groups)
+        done = bands.where(F.col("n") <= PART).select("band", F.col("hub").alias("id"))
+        members = relabelled(members.join(done, ["band", "id"], "left_anti"), groups)
     members = members.join(_largest(members, "band").select("band"), "band", "left_semi")
     members, most = stage(_with_rare_pairs(members, sizes, full, percent), "members"), MORE_HUBS
     while not (open_ := stage(_largest(members, "pair"), "members")).isEmpty():
