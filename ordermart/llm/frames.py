@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +23,21 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder in buckets by ``key`` and read it back.
+
+    Joins on ``key`` then move only the other side, however often they are made. Rows should
+    already be divided by ``key``, or each task writes a file for every bucket. The catalog
+    knows the table no longer than it takes to read it back.
+    """
+    spark, name = df.sparkSession, f"staged_{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer.option("path", scratch_dir(spark, purpose)).saveAsTable(name)
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
 def held_out(doc_id: str, folds: int) -> Column:
     """Whether a document is kept from training: crc32 of its id leaves remainder 2.
 

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.llm.frames import stage_by
 from ordermart.llm.text import NOT_SPACE, mix, slices, words
 from ordermart.operators.components import connected
 from ordermart.session import stage
@@ -46,8 +47,8 @@ LARGEST = 20.0
 #: Candidates go if every sufficient overlap is less likely than the best one by this
 #: factor's logarithm, which happens to a true link once in tens of millions.
 DOUBT = 15.0
-#: Members meet by chance in parts of about so many members of a band, first in one band of three.
-PART, FIRST_BANDS = 16, 3
+#: Members meet by chance in parts of about so many members of a band, first in so many of the bands.
+PART, FIRST_BANDS = 16, 6
 #: Hubs among the members with the same rare pair in the first round, and the factor to each later one.
 MORE_HUBS = 32
 
@@ -127,14 +128,25 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row (band, id) for each band of each sketch, a band being the hash of its registers."""
-    for batch in batches:
-        if len(batch):
-            registers = _registers(batch.column(1)).reshape(-1, BANDS, BAND_REGISTERS).astype(np.uint64)
-            keys = reduce(lambda key, i: mix(key * _PAIR + registers[:, :, i]), range(BAND_REGISTERS), np.arange(1, BANDS + 1, dtype=np.uint64))
-            ids = np.repeat(batch.column(0).to_numpy(), BANDS)
-            yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["band", "id"])
+def _bands(sets: DataFrame, which: slice) -> DataFrame:
+    """One row (band, id, label, size) for each chosen band of each set, a band being the hash of its registers."""
+    numbers = np.arange(1, BANDS + 1, dtype=np.uint64)[which]
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                registers = _registers(batch.column(3)).reshape(-1, BANDS, BAND_REGISTERS)[:, which].astype(np.uint64)
+                keys = reduce(lambda key, i: mix(key * _PAIR + registers[:, :, i]), range(BAND_REGISTERS), numbers)
+                own = [pa.array(np.repeat(batch.column(i).to_numpy(), len(numbers))) for i in range(3)]
+                yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), *own], ["band", "id", "label", "size"])
+
+    return sets.select("id", "label", "size", "registers").mapInArrow(bands, "band bigint, id bigint, label bigint, size bigint")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The bands whose members belong to several groups."""
+    labels = members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    return stage(labels.where("least < most").select("band"), "bands")
 
 
 def _similar(percent: int):
@@ -186,7 +198,7 @@ def _met_by_chance(members: DataFrame, bands: DataFrame) -> DataFrame:
     return met.where("label != hub_label").select("id", "hub")
 
 
-def _with_rare_pairs(members: DataFrame, sizes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _with_rare_pairs(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The rarest word pairs of each member, as (pair, id, label, size, rest).
 
     Sets of a and b pairs must share ``percent / (100 + percent)`` of a + b. With all pairs in
@@ -195,9 +207,8 @@ def _with_rare_pairs(members: DataFrame, sizes: DataFrame, full: DataFrame, perc
     only counted.
     """
     share = f"{percent} / {100 + percent}"
-    sized = members.join(sizes.select("id", "size"), "id")
-    partners = sized.groupBy("band").agg(F.min("size").alias("least"))
-    rows = sized.join(partners, "band").groupBy("id", "label", "size").agg(F.min("least").alias("least"))
+    partners = members.groupBy("band").agg(F.min("size").alias("least"))
+    rows = members.join(partners, "band").groupBy("id", "label", "size").agg(F.min("least").alias("least"))
     rows = rows.withColumn("shared", F.expr(f"ceil({share} * (size + greatest(least, size * {percent} / 100)) - 1e-6)"))
     rows = stage(rows, "members")
     items = full.join(rows, "id", "left_semi").select("id", F.explode("items").alias("pair"))
@@ -238,13 +249,15 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")),
         "sets",
     )
-    bands = classes.select("id", "registers").mapInArrow(_bands, "band bigint, id bigint")
-    shared = stage(bands.groupBy("band").count().where("count > 1").select("band"), "bands")
-    members = stage(bands.join(shared, "band", "left_semi").withColumn("label", F.col("id")), "bands")
-    candidates = stage(members.select("id").distinct(), "candidates")
-    sizes = stage(classes.select("id", "size", "registers").join(candidates, "id", "left_semi"), "candidates")
+    first, rest = slice(0, FIRST_BANDS), slice(FIRST_BANDS, BANDS)
+    single = classes.withColumn("label", F.col("id"))
+    members = stage(_bands(single, first).join(_mixed(_bands(single, first)), "band", "left_semi"), "members")
+    some = stage(members.select("id").distinct(), "candidates")
+    others = _bands(single.join(some, "id", "left_anti"), rest).join(_mixed(_bands(single, rest)), "band", "left_semi")
+    candidates = stage(some.union(others.select("id").distinct()), "candidates")
+    sizes = stage_by(classes.select("id", "size", "registers").join(candidates, "id", "left_semi").repartition("id"), "id", "candidates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(candidates, "id", "left_semi")
-    full = stage(texts.dropDuplicates(["id"]).select("id", F.arrow_udf(_full_set, "array<bigint>")("text").alias("items")), "candidates")
+    full = stage_by(texts.dropDuplicates(["id"]).select("id", F.arrow_udf(_full_set, "array<bigint>")("text").alias("items")), "id", "candidates")
 
     def grouped(met: DataFrame, before: DataFrame | None = None) -> DataFrame:
         """Groups by the links among the rows (id, hub) that met, and by those of before."""
@@ -257,16 +270,20 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         found = rows.drop("label").join(groups, "id", "left")
         return stage(found.withColumn("label", F.coalesce("component", "id")).drop("component"), "members")
 
-    first = F.pmod("band", F.lit(FIRST_BANDS)) == 0
-    groups = None
-    for chosen in (first, ~first):
-        some = members.where(chosen)
-        bands = stage(_largest(some, "band"), "bands")
-        groups = grouped(_met_by_chance(some, bands), groups)
+    def still_open(members: DataFrame) -> DataFrame:
+        return members.join(_mixed(members), "band", "left_semi")
+
+    groups, left = None, []
+    for which in (first, rest):
+        if groups is not None:
+            members = _bands(relabelled(sizes, groups), which)
+            members = stage(still_open(members), "members")
+        bands = stage(_largest(members, "band"), "bands")
+        groups = grouped(_met_by_chance(members, bands), groups)
         done = bands.where(F.col("n") <= PART).select("band", F.col("hub").alias("id"))
-        members = relabelled(members.join(done, ["band", "id"], "left_anti"), groups)
-    members = members.join(_largest(members, "band").select("band"), "band", "left_semi")
-    members, most = stage(_with_rare_pairs(members, sizes, full, percent), "members"), MORE_HUBS
+        left.append(members.join(done, ["band", "id"], "left_anti"))
+    members = still_open(relabelled(left[0].unionByName(left[1]), groups))
+    members, most = stage(_with_rare_pairs(members, full, percent), "members"), MORE_HUBS
     while not (open_ := stage(_largest(members, "pair"), "members")).isEmpty():
         members = members.join(open_.select("pair"), "pair", "left_semi")
         hubs = stage(_next_hubs(members, open_, most), "hubs")
