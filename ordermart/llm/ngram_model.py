@@ -77,14 +77,19 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def _planes(steps: np.ndarray) -> bytes:
-    """Steps from key to key, with the bytes of equal rank together: the upper ones are zero and compress well."""
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes of equal rank together: the upper ones are mostly zero and compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    """The numbers that ``_planes`` has packed."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def _keys(planes: bytes) -> np.ndarray:
     """The sorted keys whose steps ``_planes`` has packed."""
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_values(planes).view(np.uint64), dtype=np.uint64)
 
 
 def _steps(keys: np.ndarray) -> np.ndarray:
@@ -217,10 +222,10 @@ def _merged_pairs(table: pa.Table) -> pa.Table:
     words, precedes = _summed(word, np.ones((len(word), 1), np.int64))
     often = counts >= 2
     row = [
-        table["part"][0].as_py(), int(often.sum()), _planes(_steps(keys[often])), counts[often].astype(np.uint32).tobytes(),
+        table["part"][0].as_py(), int(often.sum()), _planes(_steps(keys[often])), _planes(counts[often]),
         int((~often).sum()), _planes(_steps(keys[~often])),
         np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist(),
-        contexts.astype(np.uint32).tobytes(), follows.astype(np.uint32).tobytes(), words.astype(np.uint32).tobytes(), precedes.astype(np.uint32).tobytes(),
+        contexts.astype(np.uint32).tobytes(), _planes(follows), words.astype(np.uint32).tobytes(), _planes(precedes),
     ]
     kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())] + [pa.binary()] * 4
     names = ["part", "n", "pairs", "counts", "n_singles", "singles", "seen", "contexts", "follows", "words", "precedes"]
@@ -235,12 +240,12 @@ def _word_figures(pairs: DataFrame, vocabulary: int, width: int) -> DataFrame:
             for row in batch.to_pylist():
                 for kind, (ids, figures, columns) in enumerate((("contexts", "follows", 4), ("words", "precedes", 1))):
                     at = np.frombuffer(row[ids], np.uint32).astype(np.int64)
-                    values = np.frombuffer(row[figures], np.uint32).reshape(-1, columns)
+                    values = _values(row[figures]).reshape(-1, columns)
                     parts = np.unique(at // width)
                     bounds = np.searchsorted(at, np.append(parts, parts[-1:] + 1) * width)
                     pieces = list(zip(bounds, bounds[1:]))
                     yield pa.record_batch(
-                        [pa.array(parts, pa.int32()), pa.array([kind] * len(parts), pa.int32()), pa.array([at[a:b].astype(np.uint32).tobytes() for a, b in pieces], pa.binary()), pa.array([values[a:b].tobytes() for a, b in pieces], pa.binary())],
+                        [pa.array(parts, pa.int32()), pa.array([kind] * len(parts), pa.int32()), pa.array([at[a:b].astype(np.uint32).tobytes() for a, b in pieces], pa.binary()), pa.array([_planes(values[a:b]) for a, b in pieces], pa.binary())],
                         ["part", "kind", "ids", "figures"],
                     )
 
@@ -251,9 +256,9 @@ def _word_figures(pairs: DataFrame, vocabulary: int, width: int) -> DataFrame:
         for kind, ids, figures in zip(*(table[c].to_pylist() for c in ("kind", "ids", "figures"))):
             at = np.frombuffer(ids, np.uint32).astype(np.int64) - part * width  # each id once
             if kind:
-                out[at, 4] += np.frombuffer(figures, np.uint32)
+                out[at, 4] += _values(figures)
             else:
-                out[at, :4] += np.frombuffer(figures, np.uint32).reshape(-1, 4)
+                out[at, :4] += _values(figures).reshape(-1, 4)
         seen = [*np.bincount(np.minimum(out[:, 4], 5), minlength=6)[1:5].tolist(), int((out[:, 4] >= 3).sum()), int(out[:, 4].sum())]
         return pa.table([[part], [size], [seen], [out.tobytes()]], schema=pa.schema([("part", pa.int32()), ("n", pa.int64()), ("seen", pa.list_(pa.int64())), ("figures", pa.binary())]))
 
@@ -301,7 +306,7 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
         return {"lower": lower.tobytes(), "context": x[:, 0].astype("f8").tobytes(), "backoff": backoff.tobytes()}
 
     def pair_columns(row: dict) -> dict[str, bytes]:
-        counts = np.frombuffer(row["counts"], np.uint32)
+        counts = _values(row["counts"])
         return {"pairs": _keys(row["pairs"]).tobytes(), "pair_weights": (counts - pair_discount[np.minimum(counts, 3)]).astype("f4").tobytes()}
 
     _publish(figures.select("part", "n", "figures"), folder, {"lower": 8, "context": 8, "backoff": 8}, word_columns)

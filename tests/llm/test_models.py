@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ordermart.llm import language_id, ngram_model, quality_classifier, toxicity
@@ -78,6 +79,16 @@ def insults(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, toxic int, quality int")
 
 
+def test_pairs_seen_billions_of_times_keep_their_counts():
+    key = ngram_model._pair_keys(np.array([1]), np.array([0, 1]), 5)
+    often = np.uint32(3 << 30)  # as each of two tasks counts the same pair
+    pack = [0, ngram_model._planes(key), often.tobytes()]
+    merged = ngram_model._merged_pairs(pa.table([[x, x] for x in pack], ["part", "keys", "counts"]))
+    assert ngram_model._values(merged["counts"][0].as_py()).tolist() == [6 << 30]
+    assert ngram_model._values(merged["follows"][0].as_py()).tolist() == [6 << 30, 0, 0, 1]
+
+
+
 def test_toxic_texts_stand_out_among_those_held_out(insults):
     model = toxicity.fit(insults, insults)
     scored = toxicity.score_toxicity(insults, model).select("doc.*", "score").where(held_out("doc_id", 4)).collect()
