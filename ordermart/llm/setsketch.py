@@ -9,8 +9,10 @@ enough, and only those have their full sets compared.
 A band may hold a large share of the corpus, so its members are never all paired with one
 another. At first each meets one member of the largest group near it, another one in each
 band, which joins most copies at once, whatever their number. In a small band that one member
-meets all others and can leave, so a band of two is settled. Bands that still hold several
-groups are then split: of two similar sets, both have one of their shared pairs among their
+meets all others and can leave, so a band of two is settled. In small bands that still hold
+several groups, members of different groups then all meet, which settles those bands too: they
+hold mostly strangers, and the more documents, the more of them. Large bands that still hold
+several groups are split: of two similar sets, both have one of their shared pairs among their
 rarest ones, so only members that share such a rare pair can be linked, and how far down
 both have it bounds their overlap. Members that stand apart become hubs, which meet all the
 others with the same rare pair and leave it. This goes on until all that are left belong to
@@ -198,6 +200,14 @@ def _met_by_chance(members: DataFrame, bands: DataFrame) -> DataFrame:
     return met.where("label != hub_label").select("id", "hub")
 
 
+def _met_in_small(members: DataFrame, percent: int) -> DataFrame:
+    """All members of different groups in the same band whose sizes allow an overlap of ``percent``."""
+    hubs = members.select("band", *[F.col(c).alias(f"hub_{c}") for c in ("id", "label", "size")])
+    enough = F.expr(f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)")
+    met = members.join(hubs, "band").where((F.col("hub_id") < F.col("id")) & (F.col("label") != F.col("hub_label")) & enough)
+    return met.select("id", F.col("hub_id").alias("hub"))
+
+
 def _with_rare_pairs(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The rarest word pairs of each member, as (pair, id, label, size, rest).
 
@@ -282,7 +292,10 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         groups = grouped(_met_by_chance(members, bands), groups)
         done = bands.where(F.col("n") <= PART).select("band", F.col("hub").alias("id"))
         left.append(members.join(done, ["band", "id"], "left_anti"))
-    members = still_open(relabelled(left[0].unionByName(left[1]), groups))
+    members = stage(still_open(relabelled(left[0].unionByName(left[1]), groups)), "members")
+    large = stage(members.groupBy("band").count().where(F.col("count") > PART).select("band"), "bands")
+    groups = grouped(_met_in_small(members.join(large, "band", "left_anti"), percent), groups)
+    members = still_open(relabelled(members.join(large, "band", "left_semi"), groups))
     members, most = stage(_with_rare_pairs(members, full, percent), "members"), MORE_HUBS
     while not (open_ := stage(_largest(members, "pair"), "members")).isEmpty():
         members = members.join(open_.select("pair"), "pair", "left_semi")

@@ -59,6 +59,28 @@ def test_groups_match_all_pairs(spark, texts):
     assert 20 < len(set(expected.values())) < len(expected) - 50
 
 
+def test_small_bands_are_settled_without_rare_pairs(spark, monkeypatch):
+    """Families of six texts made up for the test share bands, but only two texts of each are linked."""
+    rng, out = random.Random(3), []
+    for family in range(12):
+        page = [f"f{family}w{i}" for i in range(100)]
+        for copy in range(5):
+            at = rng.randrange(80)
+            out.append(" ".join(page[:at] + [f"f{family}c{copy}x{i}" for i in range(16)] + page[at + 16 :]))
+        out.append(out[-1] + " end")
+    split, rare = [], S._with_rare_pairs
+
+    def counted(members, *others):
+        split.append(members.count())
+        return rare(members, *others)
+
+    monkeypatch.setattr(S, "_with_rare_pairs", counted)
+    frame = spark.createDataFrame(list(enumerate(out)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in S.near_duplicates(frame).collect()}
+    assert found == _groups(dict(enumerate(out)))
+    assert split == [0]
+
+
 def test_sketches_tell_similar_sets_from_others():
     rng = np.random.default_rng(6)
     draw = lambda n: rng.integers(0, 2**64, n, np.uint64)
