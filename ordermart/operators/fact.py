@@ -43,7 +43,10 @@ def lines_with_keys(
     dim_product: DataFrame,
     dim_date: DataFrame,
 ) -> DataFrame:
-    """Each clean line once, with its customer, product and date keys and its amounts."""
+    """Each clean line once, with its customer, product and date keys.
+
+    Its rates are kept, not its amounts: they take less room in the joins that follow.
+    """
     lines = clean_lines.select(
         "order_id",
         "customer_id",
@@ -51,7 +54,8 @@ def lines_with_keys(
         leading_date("order_date").alias("_order_day"),
         "quantity",
         "unit_price",
-        *[c.alias(n) for n, c in line_amount_columns().items()],
+        "discount_pct",
+        "tax_pct",
     )
     return (
         lines.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
@@ -89,7 +93,7 @@ def fact_orders(
     fact = lines.join(dim_payment.select("order_id", "payment_key"), "order_id", "left").join(
         dim_shipping.select("order_id", "shipping_key"), "order_id", "left"
     )
-    return fact.select(*FACT_COLUMNS)
+    return fact.withColumns(line_amount_columns()).select(*FACT_COLUMNS)
 
 
 def fact_orders_first_match(
@@ -105,7 +109,7 @@ def fact_orders_first_match(
     first_payment = dim_payment.groupBy("order_id").agg(F.min("payment_key").alias("payment_key"))
     first_shipping = dim_shipping.groupBy("order_id").agg(F.min("shipping_key").alias("shipping_key"))
     fact = lines.join(first_payment, "order_id", "left").join(first_shipping, "order_id", "left")
-    return fact.select(*FACT_COLUMNS)
+    return fact.withColumns(line_amount_columns()).select(*FACT_COLUMNS)
 
 
 def multi_payment_orders(clean_lines: DataFrame, clean_payments: DataFrame, clean_shipments: DataFrame) -> DataFrame:

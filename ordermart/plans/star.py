@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.amounts import line_amount_columns
 from ordermart.operators import dimensions as dims
 from ordermart.operators.fact import fact_orders, fact_orders_first_match, lines_with_keys
 from ordermart.schemas import FACT_COLUMNS, WAREHOUSE_TABLES
@@ -73,6 +74,7 @@ def build_sales(
     if not first_match:
         fact = fact.join(clean["payments"].select("order_id"), "order_id", "left")
         fact = fact.join(clean["shipping"].select("order_id"), "order_id", "left")
+    fact = fact.withColumns(line_amount_columns())
     return {**tables, "fact_orders": fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])}
 
 

@@ -39,6 +39,7 @@ from ordermart.plans.cleaning import clean_sources
 from ordermart.plans.defaults import DEFAULT_MASKING, DEFAULT_RULES, DEFAULT_SOURCE_FORMATS
 from ordermart.plans.star import build_star
 from ordermart.schemas import SOURCE_ORDER, SOURCES, WAREHOUSE_TABLES
+from ordermart.session import stage
 from ordermart.sources.files import Reader, read_back, reader_for, write_table
 
 
@@ -64,14 +65,14 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 def export_sources(
     tables: Mapping[str, DataFrame], folder: str, formats: Mapping[str, str] | None = None
 ) -> dict[str, dict[str, str]]:
-    """Write each source to ``folder/<source>`` in its format; return the
-    ``sources`` section of a job description pointing at the files."""
+    """Write each source to ``folder/<source>`` in its format, text compressed; return
+    the ``sources`` section of a job description pointing at the files."""
     formats = DEFAULT_SOURCE_FORMATS if formats is None else formats
     out = {}
     for name in _ordered(tables):
         fmt = formats[name]
         path = f"{folder.rstrip('/')}/{name}"
-        write_table(tables[name], path, fmt)
+        write_table(tables[name], path, fmt, compress_text=True)
         out[name] = {"path": path, "format": fmt}
     return out
 
@@ -179,6 +180,8 @@ def run_warehouse_job(
 
     raw = ingest_sources(spark, job["sources"], readers)
     clean = clean_sources(raw, job.get("rules", DEFAULT_RULES))
+    # the calendar and the fact both need the clean lines, but not when they landed
+    clean["orders"] = stage(clean["orders"].drop("ingested_at"), "clean-orders")
     star = build_star(clean, as_of)
     masked, _ = mask_tables(star, job.get("masking", DEFAULT_MASKING))
     warehouse = write_warehouse(masked, warehouse_path, fmt)

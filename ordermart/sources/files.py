@@ -48,6 +48,9 @@ JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd",
 
 JSON_READ_OPTIONS = {**JSON_OPTIONS, "mode": "FAILFAST"}
 
+#: The most rows in a compressed text file.
+COMPRESSED_ROWS = 1_000_000
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
     """CSV files with a header row, typed by ``schema`` (no inference).
 
@@ -93,9 +96,15 @@ def reader_for(fmt: str, extra: Mapping[str, Reader] | None = None) -> Reader:
     return readers[fmt]
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace whatever is at ``path`` with ``df`` in the given format."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", compress_text: bool = False) -> None:
+    """Replace whatever is at ``path`` with ``df`` in the given format.
+
+    With ``compress_text`` CSV and JSON files are compressed with gzip. One task reads
+    such a file as a whole, so each holds at most ``COMPRESSED_ROWS`` rows.
+    """
     writer = df.write.mode("overwrite")
+    if compress_text and fmt != "parquet":
+        writer.options(compression="gzip", maxRecordsPerFile=COMPRESSED_ROWS)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":

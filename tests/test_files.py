@@ -59,6 +59,17 @@ def test_odd_values_survive_round_trip(spark, tmp_path, fmt):
     assert sorted(map(_norm, back.collect()), key=repr) == sorted(map(_norm, df.collect()), key=repr)
 
 
+def test_exported_text_is_compressed_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "COMPRESSED_ROWS", 10)
+    landed = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
+    rows = [(f"O{i}", "C1", "P1", "2024-01-01", i, 1.5, 0.1, 0.05, landed) for i in range(25)]
+    df = spark.createDataFrame(rows, ORDER_LINES).coalesce(1)
+    sources = wj.export_sources({"orders": df}, str(tmp_path))
+    written = [path.name for path in (tmp_path / "orders").glob("part-*")]
+    assert len(written) == 3 and all(name.endswith(".csv.gz") for name in written)
+    assert sorted(map(tuple, wj.ingest_sources(spark, sources)["orders"].collect())) == sorted(rows)
+
+
 def test_json_selects_columns_by_name(spark, tmp_path):
     path = tmp_path / "shoppers.json"
     # Made-up customer record with keys in another order and one key left out.
