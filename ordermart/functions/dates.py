@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LEADING_YMD = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_LEADING_YMD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -17,8 +17,7 @@ def leading_date(text: Column | str) -> Column:
     give NULL, with ANSI mode on or off.
     """
     col = F.col(text) if isinstance(text, str) else text
-    ymd = F.regexp_extract(col, _LEADING_YMD, 1)
-    return F.when(ymd != "", F.try_to_date(ymd, "yyyy-MM-dd"))
+    return F.when(col.rlike(_LEADING_YMD), col.substr(1, 10).try_cast("date"))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -68,7 +68,8 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``row_number() = 1`` lets Spark insert a partial group limit before the
     shuffle, so each map task sends at most one row per key: a hot key costs
-    one row per map task, not all of its rows.
+    one row per map task, not all of its rows. Rows are sorted by a hash of the key
+    first: ids mostly begin alike, and numbers are told apart much faster.
     """
     keys = list(keys)
     if not keys:
@@ -76,7 +77,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     order = survivor_order(df, keys)
     if not order:
         return df.dropDuplicates(keys)
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(F.hash(*keys), *keys).orderBy(*order)
     return df.withColumn("_survivor_rank", F.row_number().over(w)).where("_survivor_rank = 1").drop(
         "_survivor_rank"
     )

@@ -115,9 +115,10 @@ class SalesHistory:
         if last is None:
             raise ValueError("start the store with its customers first")
         run = self._write(batch_id, 0, self._masked(change_versions(changes)), None)
-        rows = dedup_by_key(lines.select(*_LINE_COLUMNS), self.keys).unionByName(self._outdated(last.runs, run))
+        rows = lines.select(*_LINE_COLUMNS).unionByName(self._outdated(last.runs, run))
         versions = self._read([*last.runs, run], "customers")
-        _with_versions(dedup_by_key(rows, self.keys), versions, last.sequence + 1).write.parquet(f"{run.path}/lines")
+        # the same line gets the same version, so one deduplication after the lookup is enough
+        dedup_by_key(_with_versions(rows, versions, last.sequence + 1), self.keys).write.parquet(f"{run.path}/lines")
 
         def merged_run(full: list[Row], level: int) -> Row:
             return self._write(batch_id, level, self._read(full, "customers"), dedup_by_key(self._read(full, "lines"), self.keys))
@@ -170,7 +171,7 @@ def _with_versions(lines: DataFrame, versions: DataFrame, commit: int) -> DataFr
     asked = rows.where("customer_id is not null and _day is not null").select("customer_id", "_day").distinct()
     newest = F.max_by(F.struct("segment", "state"), F.struct("_later", "valid_from", "change_seq"))
     known = (
-        versions.join(asked.select("customer_id").distinct(), "customer_id", "left_semi")
+        versions.join(asked, "customer_id", "left_semi")
         .groupBy("customer_id", utc_day("valid_from").alias("_day"))
         .agg(F.count("*").alias("_versions"), newest.alias("_newest"))
     )

@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 
 from ordermart import jobs
-from ordermart.operators.cleaning import rules_from_config
+from ordermart.operators.cleaning import dedup_by_key, rules_from_config
 from ordermart.plans.defaults import DEFAULT_MASKING, DEFAULT_RULES
 from ordermart.schemas import ORDER_LINES, SHOPPER_UPDATES, SHOPPERS
 from ordermart.session import scratch_dir
+from ordermart.streaming import sales_history
 from ordermart.streaming.sales_history import SalesHistory
 from ordermart.streaming.sales_history_sql import REFRESH_SALES_HISTORY_SQL
 from tests.sqlcheck import assert_same_rows, duck_connection
@@ -79,3 +80,19 @@ def test_a_stopped_load_goes_on_and_a_repeated_one_changes_nothing(spark, feed):
     assert _sales(store) == EXPECTED
     assert store.load_days(lines, changes) == 0
     assert _sales(store) == EXPECTED
+
+
+def test_a_batch_is_deduplicated_once(spark, feed, monkeypatch):
+    """Deduplication sorts every line of a batch, which is most of the work of a merge."""
+    customers, lines, changes = feed
+    store = _store(spark, customers)
+    sorted_tables = []
+
+    def counted(rows, keys):
+        sorted_tables.append(rows)
+        return dedup_by_key(rows, keys)
+
+    monkeypatch.setattr(sales_history, "dedup_by_key", counted)
+    assert store.merge("all days", lines, changes)
+    assert len(sorted_tables) == 1
+    assert _sales(store) == EXPECTED
