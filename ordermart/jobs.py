kpi_suite: KPIs written together share their sums and the calendar

Symptom: Writing the sixteen KPI tables read the fact fifteen times and rebuilt the calendar from the raw order lines for each KPI that uses dates.
Evidence: Over 2.07 million order lines kpi_suite read 42.0 million rows and shuffled 921 MB; three KPIs added up the same buyers, four the same products, and monthly growth repeated the monthly revenue.
Fix: Sums over orders, per month, per buyer and per product, and the calendar, are computed once, staged and read by every KPI that needs them. A KPI read alone still runs as one plan of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2109 -> 1716 s, shuffle 9.00 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.66 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9175 -> 8164 s, shuffle 60.97 -> 43.96 GB, spill 0.13 -> 0.13 GB, read 26.29 -> 16.18 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 1511 -> 1511 MB; with hot keys, at 1 GB of input CPU 2252 -> 1790 s, shuffle 8.00 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.44 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -213,7 +213,7 @@ def kpi_tables(spark: SparkSession, folder: str, shared_fact: bool = False) -> d
         staged = f"{scratch_dir(spark, 'kpi-fact')}/fact_orders"
         tables["fact_orders"].write.parquet(staged)
         tables = {**tables, "fact_orders": spark.read.parquet(staged)}
-    return kpis.kpi_suite(tables)
+    return kpis.kpi_suite(tables, together=shared_fact)
 
 
 def _kpi(name: str):

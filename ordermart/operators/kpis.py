@@ -13,6 +13,9 @@ DataFrame. Conventions:
   be summed across keys, so KPIs that need them join first.
 - Scalars (totals, latest day) stay inside the plan as scalar subqueries:
   one-row aggregates that Spark evaluates once, with no join.
+- What several KPIs add up from the fact is one small table: sums over orders, per
+  buyer and per product. A KPI takes it as an optional argument, so that KPIs
+  written together read the fact once for all of them; alone, it builds its own.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.rounding import round_half_even_exact, round_half_up
+from ordermart.session import stage
 
 Tables = Mapping[str, DataFrame]
+#: Given a table that several KPIs read and its name, returns the table to read.
+Share = Callable[[DataFrame, str], DataFrame]
 
 CHURN_DAYS = 90
 TOP_K = 10
@@ -37,14 +43,29 @@ def _net_sum(alias: str):
 # ------------------------------------------------------------------ revenue
 
 
-def kpi_total_revenue(fact: DataFrame) -> DataFrame:
-    return fact.agg(
-        _net_sum("total_revenue"),
-        F.count("order_id").alias("total_orders"),
-        F.count_distinct("order_id").alias("unique_orders"),
+def order_values(fact: DataFrame) -> DataFrame:
+    """order_id, its number of fact rows (0 for the NULL id) and the sum of their net
+    (NULL when all are NULL)."""
+    return fact.groupBy("order_id").agg(_net_sum("order_value"), F.count("order_id").alias("order_rows"))
+
+
+def order_summary(fact: DataFrame) -> DataFrame:
+    """One row over all orders: their total, number, and mean, smallest and largest value."""
+    return order_values(fact).agg(
+        F.sum("order_value").alias("total_revenue"),
+        F.coalesce(F.sum("order_rows"), F.lit(0)).alias("total_orders"),
+        F.count("order_id").alias("unique_orders"),
+        F.avg("order_value").alias("average_order_value"),
+        F.min("order_value").alias("min_order_value"),
+        F.max("order_value").alias("max_order_value"),
     )
 
 
+def kpi_total_revenue(fact: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    summary = order_summary(fact) if summary is None else summary
+    return summary.select("total_revenue", "total_orders", "unique_orders")
+
+
 def kpi_revenue_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     months = dim_date.select("date_key", "year", "month", "month_name")
     return (
@@ -101,31 +122,33 @@ def kpi_revenue_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFram
     )
 
 
-def order_values(fact: DataFrame) -> DataFrame:
-    """order_id and the sum of its fact rows' net (NULL when all are NULL)."""
-    return fact.groupBy("order_id").agg(_net_sum("order_value"))
-
-
-def kpi_aov(fact: DataFrame) -> DataFrame:
-    return order_values(fact).agg(
-        F.avg("order_value").alias("average_order_value"),
-        F.min("order_value").alias("min_order_value"),
-        F.max("order_value").alias("max_order_value"),
-    )
+def kpi_aov(fact: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    summary = order_summary(fact) if summary is None else summary
+    return summary.select("average_order_value", "min_order_value", "max_order_value")
 
 
 # ----------------------------------------------------------------- customer
 
 
-def kpi_customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    per_customer = fact.groupBy("customer_key").agg(
+def buyer_order_counts(fact: DataFrame) -> DataFrame:
+    """Per buyer (all NULL keys one buyer): number of distinct orders, net spent and
+    mean net of a line."""
+    return fact.groupBy("customer_key").agg(
         _net_sum("total_spent"),
-        F.count_distinct("order_id").alias("num_orders"),
+        F.count_distinct("order_id").alias("orders"),
         F.avg("net_amount").alias("avg_order_value"),
     )
-    return per_customer.join(
+
+
+def kpi_customer_lifetime_value(
+    fact: DataFrame, dim_customer: DataFrame, buyers: DataFrame | None = None
+) -> DataFrame:
+    buyers = buyer_order_counts(fact) if buyers is None else buyers
+    return buyers.join(
         dim_customer.select("customer_key", "customer_id", "segment"), "customer_key", "left"
-    ).select("customer_key", "customer_id", "segment", "total_spent", "num_orders", "avg_order_value")
+    ).select(
+        "customer_key", "customer_id", "segment", "total_spent", F.col("orders").alias("num_orders"), "avg_order_value"
+    )
 
 
 def kpi_customer_acquisition(dim_customer: DataFrame) -> DataFrame:
@@ -169,13 +192,9 @@ def kpi_churn_rate(fact: DataFrame, dim_date: DataFrame, days: int = CHURN_DAYS)
     )
 
 
-def buyer_order_counts(fact: DataFrame) -> DataFrame:
-    """Per buyer (all NULL keys one buyer): number of distinct orders."""
-    return fact.groupBy("customer_key").agg(F.count_distinct("order_id").alias("orders"))
-
-
-def kpi_repeat_purchase_rate(fact: DataFrame) -> DataFrame:
-    counts = buyer_order_counts(fact).agg(
+def kpi_repeat_purchase_rate(fact: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
+    buyers = buyer_order_counts(fact) if buyers is None else buyers
+    counts = buyers.agg(
         F.count(F.lit(1)).cast("long").alias("total_customers"),
         F.count_if(F.col("orders") >= 2).cast("long").alias("repeat_customers"),
     )
@@ -186,8 +205,9 @@ def kpi_repeat_purchase_rate(fact: DataFrame) -> DataFrame:
     return counts.select("total_customers", "repeat_customers", rate.cast("double").alias("repeat_purchase_rate_pct"))
 
 
-def kpi_avg_orders_per_customer(fact: DataFrame) -> DataFrame:
-    return buyer_order_counts(fact).agg(
+def kpi_avg_orders_per_customer(fact: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
+    buyers = buyer_order_counts(fact) if buyers is None else buyers
+    return buyers.agg(
         F.avg("orders").alias("avg_orders_per_customer"),
         F.min("orders").cast("long").alias("min_orders"),
         F.max("orders").cast("long").alias("max_orders"),
@@ -197,24 +217,41 @@ def kpi_avg_orders_per_customer(fact: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ product
 
 
-def _top_products(fact: DataFrame, dim_product: DataFrame, measure, alias: str, k: int) -> DataFrame:
-    per_product = fact.groupBy("product_key").agg(measure.alias(alias))
-    named = per_product.join(
+def product_sums(fact: DataFrame) -> DataFrame:
+    """Per product key: net, units, number of fact rows and the sum of their discount
+    percentages (discount / total x 100, or 0 when the total is not positive)."""
+    pct = F.when(
+        F.col("total_amount") > 0, F.col("discount_amount") / F.col("total_amount") * F.lit(100.0)
+    ).otherwise(F.lit(0.0))
+    return fact.groupBy("product_key").agg(
+        _net_sum("total_revenue"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.sum(pct).alias("discount_pcts"),
+        F.count(F.lit(1)).alias("product_rows"),
+    )
+
+
+def _top_products(products: DataFrame, dim_product: DataFrame, measure: str, k: int) -> DataFrame:
+    named = products.select("product_key", measure).join(
         dim_product.select("product_key", "product_id", "product_name", "category"), "product_key", "left"
     )
     return (
-        named.orderBy(F.col(alias).desc_nulls_last(), F.col("product_id").asc_nulls_last())
+        named.orderBy(F.col(measure).desc_nulls_last(), F.col("product_id").asc_nulls_last())
         .limit(k)
-        .select("product_id", "product_name", "category", alias)
+        .select("product_id", "product_name", "category", measure)
     )
 
 
-def kpi_top_products_by_revenue(fact: DataFrame, dim_product: DataFrame, k: int = TOP_K) -> DataFrame:
-    return _top_products(fact, dim_product, F.sum("net_amount"), "total_revenue", k)
+def kpi_top_products_by_revenue(
+    fact: DataFrame, dim_product: DataFrame, k: int = TOP_K, products: DataFrame | None = None
+) -> DataFrame:
+    return _top_products(product_sums(fact) if products is None else products, dim_product, "total_revenue", k)
 
 
-def kpi_top_products_by_quantity(fact: DataFrame, dim_product: DataFrame, k: int = TOP_K) -> DataFrame:
-    return _top_products(fact, dim_product, F.sum("quantity").cast("long"), "total_quantity", k)
+def kpi_top_products_by_quantity(
+    fact: DataFrame, dim_product: DataFrame, k: int = TOP_K, products: DataFrame | None = None
+) -> DataFrame:
+    return _top_products(product_sums(fact) if products is None else products, dim_product, "total_quantity", k)
 
 
 def kpi_product_profit_margin(dim_product: DataFrame) -> DataFrame:
@@ -229,21 +266,23 @@ def kpi_product_profit_margin(dim_product: DataFrame) -> DataFrame:
     ).orderBy(F.col("profit_margin_pct").desc_nulls_last(), F.col("product_id").asc_nulls_last())
 
 
-def _category_of_fact(fact: DataFrame, dim_product: DataFrame, *measures) -> DataFrame:
-    """Aggregate the fact by product key first, then attach the category."""
-    per_product = fact.groupBy("product_key").agg(*measures)
-    return per_product.join(dim_product.select("product_key", "category"), "product_key", "left")
+def _category_of_fact(products: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The fact added up by product key, with the category attached."""
+    return products.join(dim_product.select("product_key", "category"), "product_key", "left")
 
 
-def kpi_category_contribution(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Category share of total net. The total is a one-row aggregate of the same
-    fact, replaced by 1 when it is NULL or 0."""
+def kpi_category_contribution(
+    fact: DataFrame, dim_product: DataFrame, products: DataFrame | None = None
+) -> DataFrame:
+    """Category share of total net. The total is a one-row aggregate over the same
+    products, replaced by 1 when it is NULL or 0."""
+    products = product_sums(fact) if products is None else products
     per_category = (
-        _category_of_fact(fact, dim_product, F.sum("net_amount").alias("_net"))
+        _category_of_fact(products, dim_product)
         .groupBy("category")
-        .agg(F.sum("_net").alias("category_revenue"))
+        .agg(F.sum("total_revenue").alias("category_revenue"))
     )
-    total = fact.agg(F.sum("net_amount").alias("_total")).select(
+    total = products.agg(F.sum("total_revenue").alias("_total")).select(
         F.coalesce(F.when(F.col("_total") != 0, F.col("_total")), F.lit(1.0))
     )
     return (
@@ -256,21 +295,15 @@ def kpi_category_contribution(fact: DataFrame, dim_product: DataFrame) -> DataFr
     )
 
 
-def kpi_avg_discount_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def kpi_avg_discount_by_category(
+    fact: DataFrame, dim_product: DataFrame, products: DataFrame | None = None
+) -> DataFrame:
     """Unweighted mean over lines of discount / total x 100 (0 when the total is
     not positive), per category."""
-    pct = F.when(
-        F.col("total_amount") > 0, F.col("discount_amount") / F.col("total_amount") * F.lit(100.0)
-    ).otherwise(F.lit(0.0))
-    per_product = _category_of_fact(
-        fact.select("product_key", pct.alias("_pct")),
-        dim_product,
-        F.sum("_pct").alias("_sum"),
-        F.count(F.lit(1)).alias("_n"),
-    )
     return (
-        per_product.groupBy("category")
-        .agg((F.sum("_sum") / F.sum("_n")).alias("_avg"))
+        _category_of_fact(product_sums(fact) if products is None else products, dim_product)
+        .groupBy("category")
+        .agg((F.sum("discount_pcts") / F.sum("product_rows")).alias("_avg"))
         .select("category", round_half_up(F.col("_avg")).alias("avg_discount_pct"))
         .orderBy(F.col("category").asc_nulls_first())
     )
@@ -283,39 +316,50 @@ CUSTOMER = "customer"
 PRODUCT = "product"
 
 
-def revenue_kpis(t: Tables) -> dict[str, DataFrame]:
-    by_month = kpi_revenue_by_month(t["fact_orders"], t["dim_date"])
+def _each_its_own(table: DataFrame, name: str) -> DataFrame:
+    """Nothing is shared: every KPI computes the table within its own plan."""
+    return table
+
+
+def revenue_kpis(t: Tables, share: Share = _each_its_own) -> dict[str, DataFrame]:
+    fact = t["fact_orders"]
+    summary = share(order_summary(fact), "order-summary")
+    by_month = share(kpi_revenue_by_month(fact, t["dim_date"]), "revenue-by-month")
     return {
-        "kpi_total_revenue": kpi_total_revenue(t["fact_orders"]),
-        "kpi_revenue_by_month": by_month,
+        "kpi_total_revenue": kpi_total_revenue(fact, summary),
+        "kpi_revenue_by_month": by_month.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()),
         "kpi_revenue_growth": kpi_revenue_growth(by_month),
-        "kpi_revenue_by_category": kpi_revenue_by_category(t["fact_orders"], t["dim_product"]),
-        "kpi_revenue_by_segment": kpi_revenue_by_segment(t["fact_orders"], t["dim_customer"]),
-        "kpi_aov": kpi_aov(t["fact_orders"]),
+        "kpi_revenue_by_category": kpi_revenue_by_category(fact, t["dim_product"]),
+        "kpi_revenue_by_segment": kpi_revenue_by_segment(fact, t["dim_customer"]),
+        "kpi_aov": kpi_aov(fact, summary),
     }
 
 
-def customer_kpis(t: Tables) -> dict[str, DataFrame]:
+def customer_kpis(t: Tables, share: Share = _each_its_own) -> dict[str, DataFrame]:
+    fact = t["fact_orders"]
+    buyers = share(buyer_order_counts(fact), "buyers")
     return {
-        "kpi_customer_lifetime_value": kpi_customer_lifetime_value(t["fact_orders"], t["dim_customer"]),
+        "kpi_customer_lifetime_value": kpi_customer_lifetime_value(fact, t["dim_customer"], buyers),
         "kpi_customer_acquisition": kpi_customer_acquisition(t["dim_customer"]),
-        "kpi_churn_rate": kpi_churn_rate(t["fact_orders"], t["dim_date"]),
-        "kpi_repeat_purchase_rate": kpi_repeat_purchase_rate(t["fact_orders"]),
-        "kpi_avg_orders_per_customer": kpi_avg_orders_per_customer(t["fact_orders"]),
+        "kpi_churn_rate": kpi_churn_rate(fact, t["dim_date"]),
+        "kpi_repeat_purchase_rate": kpi_repeat_purchase_rate(fact, buyers),
+        "kpi_avg_orders_per_customer": kpi_avg_orders_per_customer(fact, buyers),
     }
 
 
-def product_kpis(t: Tables) -> dict[str, DataFrame]:
+def product_kpis(t: Tables, share: Share = _each_its_own) -> dict[str, DataFrame]:
+    fact, dim_product = t["fact_orders"], t["dim_product"]
+    products = share(product_sums(fact), "products")
     return {
-        "kpi_top_products_by_revenue": kpi_top_products_by_revenue(t["fact_orders"], t["dim_product"]),
-        "kpi_top_products_by_quantity": kpi_top_products_by_quantity(t["fact_orders"], t["dim_product"]),
-        "kpi_product_profit_margin": kpi_product_profit_margin(t["dim_product"]),
-        "kpi_category_contribution": kpi_category_contribution(t["fact_orders"], t["dim_product"]),
-        "kpi_avg_discount_by_category": kpi_avg_discount_by_category(t["fact_orders"], t["dim_product"]),
+        "kpi_top_products_by_revenue": kpi_top_products_by_revenue(fact, dim_product, products=products),
+        "kpi_top_products_by_quantity": kpi_top_products_by_quantity(fact, dim_product, products=products),
+        "kpi_product_profit_margin": kpi_product_profit_margin(dim_product),
+        "kpi_category_contribution": kpi_category_contribution(fact, dim_product, products),
+        "kpi_avg_discount_by_category": kpi_avg_discount_by_category(fact, dim_product, products),
     }
 
 
-KPI_FAMILIES: dict[str, Callable[[Tables], dict[str, DataFrame]]] = {
+KPI_FAMILIES: dict[str, Callable[[Tables, Share], dict[str, DataFrame]]] = {
     REVENUE: revenue_kpis,
     CUSTOMER: customer_kpis,
     PRODUCT: product_kpis,
@@ -325,17 +369,26 @@ KPI_FAMILIES: dict[str, Callable[[Tables], dict[str, DataFrame]]] = {
 def kpi_suite(
     tables: Tables,
     families: Sequence[str | Callable[[Tables], Mapping[str, DataFrame]]] | None = None,
+    together: bool = False,
 ) -> dict[str, DataFrame]:
     """Compute the chosen families and merge them by name, later names winning.
 
     None or an empty list means all three built-in families. A family may also
     be a callable ``tables -> {name: DataFrame}`` (a custom KPI family).
+
+    With ``together``, for KPIs that are all going to be read, the calendar and the
+    sums that several of them share are computed first, once, and staged.
+    Otherwise nothing runs until a KPI is read.
     """
     chosen = list(families) if families else [REVENUE, CUSTOMER, PRODUCT]
+    if together and "dim_date" in tables:
+        tables = {**tables, "dim_date": stage(tables["dim_date"], "calendar")}
     out: dict[str, DataFrame] = {}
     for fam in chosen:
-        fn = fam if callable(fam) else KPI_FAMILIES.get(fam)
-        if fn is None:
+        if callable(fam):
+            out.update(fam(tables))
+        elif fam in KPI_FAMILIES:
+            out.update(KPI_FAMILIES[fam](tables, stage if together else _each_its_own))
+        else:
             raise ValueError(f"Unknown KPI family: {fam!r}")
-        out.update(fn(tables))
     return out
