@@ -185,7 +185,7 @@ def run_warehouse_job(
     star = build_star(clean, as_of)
     masked, _ = mask_tables(star, job.get("masking", DEFAULT_MASKING))
     warehouse = write_warehouse(masked, warehouse_path, fmt)
-    kpis = write_kpis(kpi_ops.kpi_suite(warehouse, kpi_families), kpi_path, fmt)
+    kpis = write_kpis(kpi_ops.kpi_suite(warehouse, kpi_families, together=True), kpi_path, fmt)
 
     folders = {n: f"{warehouse_path}/{n}" for n in warehouse} | {n: f"{kpi_path}/{n}" for n in kpis}
     record = spark.createDataFrame([(run, folders, _dt.datetime.now())], RUN_SCHEMA)

@@ -6,6 +6,7 @@ import pytest
 
 from ordermart import jobs
 from ordermart.operators.kpis import kpi_suite
+from ordermart.plans import warehouse_job
 
 FACT = (
     "order_id string, customer_key bigint, product_key bigint, date_key bigint, quantity int, "
@@ -67,6 +68,14 @@ def test_kpis_written_together_share_what_they_read(spark, tmp_path):
     assert reads_fact == {"kpi_revenue_by_category", "kpi_revenue_by_segment", "kpi_churn_rate"}
 
 
+def test_warehouse_job_adds_up_the_fact_once_for_all_kpis(spark, small_dir, monkeypatch):
+    written, write = {}, warehouse_job.write_kpis
+    monkeypatch.setattr(warehouse_job, "write_kpis", lambda kpis, *a: written.update(kpis) or write(kpis, *a))
+    assert jobs.run_warehouse_job(spark, small_dir).count() == 22
+    reads_fact = {name for name, df in written.items() if any("/fact_orders/" in f for f in df.inputFiles())}
+    assert reads_fact == {"kpi_revenue_by_category", "kpi_revenue_by_segment", "kpi_churn_rate"}
+
+
 @pytest.mark.parametrize("together", [False, True])
 def test_rows_with_unknown_keys_and_amounts_count(spark, tmp_path, together):
     found = {n: [tuple(r) for r in df.collect()] for n, df in kpi_suite(_warehouse(spark, ODD_LINES, tmp_path), together=together).items()}
